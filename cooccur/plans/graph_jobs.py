@@ -135,7 +135,7 @@ split_lines AS (
     FROM checked
 )"""
 
-_GRAPH_CTE = f"""{_CLASSIFIED_CTE}, parsed AS (
+_PARSED_CTE = f"""{_CLASSIFIED_CTE}, parsed AS (
     SELECT file, "offset", CAST(u AS BIGINT) AS user_id,
            list_transform(es, lambda x: CAST(x AS BIGINT)) AS friends
     FROM classified WHERE status = 'kept'
@@ -143,14 +143,19 @@ _GRAPH_CTE = f"""{_CLASSIFIED_CTE}, parsed AS (
     SELECT DISTINCT user_id, friend_id
     FROM (SELECT user_id, unnest(friends) AS friend_id FROM parsed)
     WHERE user_id <> friend_id
-), mfc AS (
+)"""
+
+
+def scores_cte(edges: str) -> str:
+    """CTEs mfc, strangers, ranked and recs over a directed listing table named ``edges``."""
+    return f"""mfc AS (
     SELECT p.user_id, p.candidate_id, p.mutual_friends,
            e.user_id IS NOT NULL AS is_friend
     FROM (SELECT a.friend_id AS user_id, b.friend_id AS candidate_id,
                  count(*) AS mutual_friends
-          FROM edges a JOIN edges b ON a.user_id = b.user_id AND a.friend_id <> b.friend_id
+          FROM {edges} a JOIN {edges} b ON a.user_id = b.user_id AND a.friend_id <> b.friend_id
           GROUP BY 1, 2) p
-    LEFT JOIN edges e ON e.user_id = p.user_id AND e.friend_id = p.candidate_id
+    LEFT JOIN {edges} e ON e.user_id = p.user_id AND e.friend_id = p.candidate_id
 ), strangers AS (
     SELECT user_id, candidate_id, mutual_friends FROM mfc WHERE NOT is_friend
 ), ranked AS (
@@ -164,6 +169,9 @@ _GRAPH_CTE = f"""{_CLASSIFIED_CTE}, parsed AS (
     FROM ranked GROUP BY user_id
 )"""
 
+
+_GRAPH_CTE = f"{_PARSED_CTE}, {scores_cte('edges')}"
+
 PARSE_ADJACENCY_LINES_SQL = f"WITH {_GRAPH_CTE} SELECT * FROM parsed"
 
 ADJACENCY_QUARANTINE_SQL = f"""WITH {_CLASSIFIED_CTE}
