@@ -21,6 +21,8 @@ measured side is small and keeps a shuffle join otherwise.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -290,3 +292,53 @@ def frequent_itemsets_all_levels(
     return result.select(
         "itemset", F.col("size").cast("int").alias("size"), F.col("support").cast("bigint")
     )
+
+
+# --------------------------------------------------------------------------
+# Approximate pair counts
+
+
+def pair_sampling_rate(min_support: int, rel_error: float = 0.2, z: float = 4.5) -> float:
+    """Fraction of baskets to keep so that pairs near the threshold keep ``rel_error``.
+
+    A pair in c baskets is seen Binomial(c, p) times in the sample; its scaled
+    estimate has relative standard deviation sqrt((1 - p) / (c p)).  Asking for
+    ``z`` standard deviations within ``rel_error`` at the smallest count that
+    matters, c = (1 - rel_error) * min_support, gives p.  Large thresholds
+    therefore sample few baskets; small ones keep almost all of them.
+    """
+    c = (1 - rel_error) * check_support(min_support)
+    return min(1.0, z * z / (z * z + rel_error * rel_error * c))
+
+
+def sample_baskets(sets: DataFrame, rate: float, seed: int = 0) -> DataFrame:
+    """Keep each basket with probability ``rate``, decided by a hash of its session id.
+
+    The decision depends on the id alone, so recomputed partitions and
+    redelivered copies give the same sample.
+    """
+    if rate >= 1.0:
+        return sets
+    buckets = 1 << 30
+    keep = F.pmod(F.xxhash64(F.lit(seed), F.col("session_id")), F.lit(buckets)) < int(rate * buckets)
+    return sets.where(keep)
+
+
+def approx_frequent_pairs(
+    sets: DataFrame, min_support: int, rel_error: float = 0.2, z: float = 4.5, seed: int = 0
+) -> DataFrame:
+    """Pairs whose estimated basket count is at least ``min_support``.
+
+    Counts pairs in a hash-chosen sample of baskets and scales them up by the
+    sampling rate.  Items are pruned on the sample: a pair can only reach the
+    threshold when both of its items are in at least rate * min_support
+    sampled baskets.
+    """
+    s = check_support(min_support)
+    rate = pair_sampling_rate(s, rel_error, z)
+    sample = sample_baskets(sets, rate, seed)
+    floor = math.ceil(rate * s)
+    singles = item_session_counts(sample).where(F.col("sessions") >= floor)
+    pairs = count_pairs(restrict_baskets(sample, singles))
+    scaled = F.col("sessions") / F.lit(rate)
+    return pairs.where(scaled >= s).select(*PAIR, F.round(scaled).cast("bigint").alias("sessions"))

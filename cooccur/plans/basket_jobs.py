@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cooccur.operators import itemsets as I
 from cooccur.operators import rules as R
+from cooccur.operators import sketches as S
 from cooccur.sources.tables import SESSIONS, read_table
 
 SUPPORT = 100
@@ -271,3 +272,36 @@ SELECT visitor_id, item,
        score
 FROM scored
 QUALIFY rank <= {TOP_ITEMS}"""
+
+
+# --------------------------------------------------------------------------
+# Approximate summaries
+
+# Count-min error bound as a fraction of all item occurrences, and the
+# probability that one item's estimate exceeds it.
+ITEM_COUNT_EPSILON = 0.0001
+ITEM_COUNT_DELTA = 0.01
+
+
+def approx_frequent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs with an estimated ``SUPPORT`` sessions or more, from a sample of sessions."""
+    return I.approx_frequent_pairs(_sets(spark, base_dir), SUPPORT)
+
+
+def approx_item_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct known visitors per item, from HyperLogLog sketches."""
+    raw = _raw(spark, base_dir).select("session_id", "visitor_id", "items")
+    sets = I.distinct_basket_items(
+        raw.select("session_id", "visitor_id", I.split_items(F.col("items")).alias("items"))
+        .dropDuplicates(["session_id"])
+    )
+    entries = sets.select("visitor_id", F.explode("items").alias("item"))
+    return S.distinct_estimate_by(entries, "item", "visitor_id", name="visitors")
+
+
+def approx_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated views per item from a count-min sketch of all item entries."""
+    entries = _baskets(spark, base_dir).select(F.explode("items").alias("item"))
+    sketch = S.count_min_sketch(entries, "item", ITEM_COUNT_EPSILON, ITEM_COUNT_DELTA)
+    estimates = S.count_min_estimates(entries, "item", sketch, ITEM_COUNT_EPSILON, ITEM_COUNT_DELTA)
+    return estimates.select("item", F.col("estimate").alias("occurrences"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cooccur.operators import sketches as S
 from cooccur.operators import text as T
 from cooccur.sources.tables import CORPUS_LINES, SKIP_PATTERNS, read_table
 
@@ -103,3 +104,32 @@ SELECT word, count(*) AS occurrences FROM tokens GROUP BY word"""
 TOTAL_WORDS_SQL = f"WITH {_TOKENS_CTE} SELECT count(*) AS input_words FROM tokens"
 
 LINES_PER_FILE_SQL = "SELECT file, count(*) AS lines FROM corpus_lines GROUP BY file"
+
+
+# --------------------------------------------------------------------------
+# Approximate summaries
+
+# Heavy-hitter share of all tokens and the allowed count error, both as
+# fractions of the total number of tokens.
+HEAVY_PHI = 0.001
+HEAVY_EPSILON = 0.0002
+# log2 of the HyperLogLog bucket count for the distinct-word estimate
+# (16,384 buckets, about 0.8% relative standard error).
+DISTINCT_LG_K = 14
+
+
+def _folded_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.tokenize(T.fold_case(_lines(spark, base_dir)))
+
+
+def approx_frequent_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Folded words making up at least a thousandth of all tokens, in one pass."""
+    hitters = S.heavy_hitters(_folded_tokens(spark, base_dir), "word", HEAVY_PHI, HEAVY_EPSILON)
+    return hitters.withColumnRenamed("estimate", "occurrences")
+
+
+def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct folded words."""
+    return S.distinct_estimate(
+        _folded_tokens(spark, base_dir), "word", DISTINCT_LG_K, name="distinct_words"
+    )
