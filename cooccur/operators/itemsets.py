@@ -342,3 +342,62 @@ def approx_frequent_pairs(
     pairs = count_pairs(restrict_baskets(sample, singles))
     scaled = F.col("sessions") / F.lit(rate)
     return pairs.where(scaled >= s).select(*PAIR, F.round(scaled).cast("bigint").alias("sessions"))
+
+
+# --------------------------------------------------------------------------
+# Day-by-day pair counts
+
+DAY = "day"
+
+
+def session_days(sessions: DataFrame) -> DataFrame:
+    """Raw session rows with ``day``, the UTC date of ``started_at``."""
+    days_since_epoch = F.floor(F.unix_seconds("started_at") / 86400).cast("int")
+    return sessions.withColumn(DAY, F.date_from_unix_date(days_since_epoch))
+
+
+def fold_day_pair_counts(sessions: DataFrame, store: str, days: list | None = None) -> None:
+    """Count the pairs of the given days' sessions and store them, replacing those days.
+
+    ``sessions`` are raw rows (session_id, started_at, items).  Only the
+    listed UTC days are read (all days when ``days`` is None); their pair
+    counts replace whatever ``store`` held for them, so a day can be
+    processed again after late data or a failure, in any order.  The store is
+    partitioned by day and written with dynamic partition overwrite, so other
+    days are left untouched.  A redelivered session has the same start time
+    as the original, falls on the same day and is counted once.
+    """
+    dated = session_days(sessions)
+    if days is not None:
+        dated = dated.where(F.col(DAY).isin(list(days)))
+    baskets = (
+        dated.select("session_id", DAY, split_items(F.col("items")).alias("items"))
+        .dropDuplicates(["session_id", DAY])
+        .where(F.size("items") > 1)
+    )
+    sets = distinct_basket_items(baskets)
+    first = sets.select(DAY, "items", F.posexplode("items").alias("pos", "item_a"))
+    pairs = first.select(
+        DAY,
+        "item_a",
+        F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias("item_b"),
+    )
+    counts = pairs.groupBy(DAY, *PAIR).agg(F.count(F.lit(1)).alias("sessions"))
+    (
+        counts.repartition(DAY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY)
+        .parquet(store)
+    )
+
+
+def stored_frequent_pairs(spark, store: str, min_support: int) -> DataFrame:
+    """Pairs whose stored per-day counts add up to at least ``min_support``."""
+    s = check_support(min_support)
+    return (
+        spark.read.parquet(store)
+        .groupBy(*PAIR)
+        .agg(F.sum("sessions").cast("bigint").alias("sessions"))
+        .where(F.col("sessions") >= s)
+    )

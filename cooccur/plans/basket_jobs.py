@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cooccur.operators import itemsets as I
 from cooccur.operators import rules as R
 from cooccur.operators import sketches as S
+from cooccur.session import fresh_dir
 from cooccur.sources.tables import SESSIONS, read_table
 
 SUPPORT = 100
@@ -253,6 +254,8 @@ SELECT antecedent AS item, consequent AS recommended,
 FROM pair_rules
 QUALIFY rank <= {TOP_ITEMS}"""
 
+INCREMENTAL_FREQUENT_PAIRS_SQL = FREQUENT_PAIRS_SQL
+
 VISITOR_RECOMMENDATIONS_SQL = f"""WITH {_BASKET_CTE},
 visitors AS (SELECT DISTINCT session_id, visitor_id FROM sessions WHERE visitor_id IS NOT NULL),
 visits AS (
@@ -305,3 +308,15 @@ def approx_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     sketch = S.count_min_sketch(entries, "item", ITEM_COUNT_EPSILON, ITEM_COUNT_DELTA)
     estimates = S.count_min_estimates(entries, "item", sketch, ITEM_COUNT_EPSILON, ITEM_COUNT_DELTA)
     return estimates.select("item", F.col("estimate").alias("occurrences"))
+
+
+# --------------------------------------------------------------------------
+# Incremental counts
+
+
+def incremental_frequent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequent pairs from per-day pair counts folded into a store, all days processed."""
+    store = fresh_dir(spark, "daily-pair-counts")
+    raw = _raw(spark, base_dir).select("session_id", "started_at", "items")
+    I.fold_day_pair_counts(raw, store)
+    return I.stored_frequent_pairs(spark, store, SUPPORT)
