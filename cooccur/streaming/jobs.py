@@ -21,14 +21,20 @@ from cooccur.streaming.windows import CLOCK, closing_windows
 SESSION_COLUMNS = ["session_id", "visitor_id", "started_at", "received_at"]
 
 
-def ingest_sessions(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+def ingest_sessions(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Append each session once to a basket table at ``output``; returns the table.
 
     Sessions are parsed as by :func:`cooccur.operators.itemsets.parse_sessions`
     but blank ones are kept.  A redelivery is recognised by its session id
     however late it comes, so the de-duplication state keeps every id seen.
     """
-    stream = core.table_stream(spark, source).select(
+    stream = core.table_stream(spark, source, max_files_per_trigger).select(
         *SESSION_COLUMNS, I.split_items(F.col("items")).alias("items")
     )
     writer = stream.dropDuplicates(["session_id"]).writeStream.format("parquet").outputMode("append")
@@ -42,13 +48,14 @@ def hourly_item_views(
     output: str,
     checkpoint: str,
     lateness_seconds: int = 7200,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Sessions viewing each item per hour of session start, each hour emitted once.
 
     A session counts when it arrived at most ``lateness_seconds`` after its
     hour ended.  Output rows are (window_start, item, sessions).
     """
-    stream = core.table_stream(spark, source).select(
+    stream = core.table_stream(spark, source, max_files_per_trigger).select(
         "session_id",
         "started_at",
         "received_at",
@@ -73,6 +80,7 @@ def hourly_friend_adds(
     output: str,
     checkpoint: str,
     lateness_seconds: int = 7200,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Valid ``add`` events and distinct acting users per hour of event time, each hour emitted once.
 
@@ -80,7 +88,7 @@ def hourly_friend_adds(
     Distinct users are counted by a first aggregation per (hour, user) whose
     rows the second aggregation counts, so no hour ever holds a set of users.
     """
-    stream = core.table_stream(spark, source).select(*E.EVENT_COLUMNS)
+    stream = core.table_stream(spark, source, max_files_per_trigger).select(*E.EVENT_COLUMNS)
     counted = closing_windows(
         stream, "event_time", "received_at", ["event_id"], lateness_seconds=lateness_seconds
     )
