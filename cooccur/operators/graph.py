@@ -182,7 +182,9 @@ def friend_counts(parsed: DataFrame) -> DataFrame:
 # Two-hop pairs
 
 
-def co_listed_pairs(edges: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
+def co_listed_pairs(
+    edges: DataFrame, cell: int = DEFAULT_CELL, with_list_size: bool = False
+) -> DataFrame:
     """Ordered pairs (user_id, candidate_id) of distinct members of one list, one per list.
 
     Self-joins ``edges`` on the list owner ``m``.  A list of d members is cut
@@ -191,15 +193,16 @@ def co_listed_pairs(edges: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     side) and of its column (as right side).  Every pair of members then meets
     in exactly one cell, each cell holds at most about cell^2 pairs, and the
     copies grow with k * d rather than d^2.  For ordinary lists k = 1 and the
-    plan is a plain equi-join.  Also returns the shared friend as ``via``.
+    plan is a plain equi-join.  Also returns the shared friend as ``via``
+    and, if ``with_list_size``, the length of its list as ``list_size``.
     """
-    sizes = edges.groupBy("user_id").agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(cell))).cast("int").alias("k")
+    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("list_size")).withColumn(
+        "k", F.greatest(F.lit(1), F.ceil(F.col("list_size") / F.lit(cell))).cast("int")
     )
     # Shuffled join on the list owner; adaptive execution splits a hub's
     # partition, since the size side has one row per owner.
     members = edges.join(sizes, "user_id").select(
-        F.col("user_id").alias("via"), F.col("friend_id").alias("member"), "k"
+        F.col("user_id").alias("via"), F.col("friend_id").alias("member"), "k", "list_size"
     )
     bucket = F.pmod(F.xxhash64("member"), F.col("k")).cast("int")
     spread = F.explode(F.sequence(F.lit(0), F.col("k") - 1))
@@ -208,6 +211,7 @@ def co_listed_pairs(edges: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
         F.col("member").alias("user_id"),
         bucket.alias("row"),
         spread.alias("col"),
+        *(["list_size"] if with_list_size else []),
     )
     right = members.select(
         "via",
@@ -218,7 +222,7 @@ def co_listed_pairs(edges: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     return (
         left.join(right, ["via", "row", "col"])
         .where(F.col("user_id") != F.col("candidate_id"))
-        .select("user_id", "candidate_id", "via")
+        .select("user_id", "candidate_id", "via", *(["list_size"] if with_list_size else []))
     )
 
 
