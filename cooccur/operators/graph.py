@@ -403,3 +403,45 @@ def mutual_friends_explained(
         .groupBy("user_id", "candidate_id", "rank")
         .agg(F.sort_array(F.collect_list("via")).alias("mutual_friends"))
     )
+
+
+# --------------------------------------------------------------------------
+# Sampled counts for very long lists
+
+# Lists longer than this are sampled by :func:`sampled_pair_scores`.
+DEFAULT_FULL_LIST = 64
+
+
+def sampled_pair_scores(edges: DataFrame, full_list: int = DEFAULT_FULL_LIST, seed: int = 0) -> DataFrame:
+    """Estimated stranger-pair scores that sample the members of long lists.
+
+    A list of d <= ``full_list`` members contributes all its pairs.  A longer
+    list keeps each member as a candidate with probability q = full_list / d
+    (decided by a hash of list owner and member, so reruns agree) and each
+    kept pair counts 1 / q, which keeps every score unbiased while a hub
+    yields about d * full_list pairs instead of d^2.  Returns (user_id,
+    candidate_id, score) with ``score`` a double.
+    """
+    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("list_size"))
+    members = edges.join(sizes, "user_id").select(
+        F.col("user_id").alias("via"), F.col("friend_id").alias("member"), "list_size"
+    )
+    q = F.least(F.lit(1.0), F.lit(float(full_list)) / F.col("list_size"))
+    buckets = 1 << 30
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("via"), F.col("member")), F.lit(buckets)) / F.lit(
+        float(buckets)
+    )
+    candidates = members.where(draw < q).select(
+        "via", F.col("member").alias("candidate_id"), (1.0 / q).alias("weight")
+    )
+    users = members.select("via", F.col("member").alias("user_id"))
+    pairs = users.join(candidates, "via").where(F.col("user_id") != F.col("candidate_id"))
+    scores = pairs.groupBy("user_id", "candidate_id").agg(F.sum("weight").alias("score"))
+    return exclude_friends(scores, edges)
+
+
+def recommend_by_score(scores: DataFrame, n: int = 10) -> DataFrame:
+    """Recs from (user_id, candidate_id, score): best ``n`` by score, then smaller id."""
+    return recommendations_from_scores(
+        scores.select("user_id", "candidate_id", F.col("score").alias("mutual_friends")), n
+    )

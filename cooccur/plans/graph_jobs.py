@@ -102,6 +102,11 @@ def mutual_friends_explained(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def approx_recommend_friends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-ten recommendations from scores that sample the members of very long lists."""
+    return graph.recommend_by_score(graph.sampled_pair_scores(_edges(spark, base_dir)), TOP_N)
+
+
 # --------------------------------------------------------------------------
 # The same results in DuckDB SQL, over a view ``adjacency_lines``.
 
