@@ -219,8 +219,15 @@ def co_listed_pairs(
         spread.alias("row"),
         bucket.alias("col"),
     )
+    # The join is where the rows multiply, which adaptive execution cannot
+    # see from the size of its inputs; both sides are therefore hashed into
+    # the configured number of shuffle partitions, so that coalescing does
+    # not pack the pair generation into a few tasks.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["via", "row", "col"]
     return (
-        left.join(right, ["via", "row", "col"])
+        left.repartition(parts, *keys)
+        .join(right.repartition(parts, *keys), keys)
         .where(F.col("user_id") != F.col("candidate_id"))
         .select("user_id", "candidate_id", "via", *(["list_size"] if with_list_size else []))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cooccur.operators import itemsets as I
 from cooccur.operators import rules as R
 from cooccur.operators import sketches as S
-from cooccur.session import fresh_dir
+from cooccur.session import cut_lineage, fresh_dir
 from cooccur.sources.tables import SESSIONS, read_table
 
 SUPPORT = 100
@@ -80,7 +80,8 @@ def frequent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frequent_triples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Triples viewed together in at least ``SUPPORT`` sessions."""
-    return I.frequent_triples(_sets(spark, base_dir), SUPPORT)
+    sets = cut_lineage(_sets(spark, base_dir))
+    return I.frequent_triples(sets, SUPPORT, cut_lineage(I.frequent_pairs(sets, SUPPORT)))
 
 
 def _pair_rules(baskets: DataFrame, sets: DataFrame) -> DataFrame:
@@ -95,8 +96,8 @@ def pair_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def triple_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """All rules (A, B) -> C from frequent triples with support and confidence."""
-    sets = _sets(spark, base_dir)
-    pairs = I.frequent_pairs(sets, SUPPORT)
+    sets = cut_lineage(_sets(spark, base_dir))
+    pairs = cut_lineage(I.frequent_pairs(sets, SUPPORT))
     return R.triple_rules(pairs, I.frequent_triples(sets, SUPPORT, pairs))
 
 
@@ -107,9 +108,15 @@ def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def association_rules_from_baskets(baskets: DataFrame, support: int, top: int) -> DataFrame:
-    """Top pair and triple rules of ``baskets`` as (size, rank, antecedent, consequent, confidence)."""
+    """Top pair and triple rules of ``baskets`` as (size, rank, antecedent, consequent, confidence).
+
+    The parsed baskets feed four counts and the frequent pairs feed three
+    steps, so both are stored once in the shared folder instead of being
+    parsed and counted again by every branch of the plan.
+    """
+    baskets = cut_lineage(baskets)
     sets = I.distinct_basket_items(baskets)
-    pairs = I.frequent_pairs(sets, support)
+    pairs = cut_lineage(I.frequent_pairs(sets, support))
     pair = R.pair_rules(_frequent_items(baskets, support), pairs).select(
         F.array("antecedent").alias("antecedent"), "consequent", "confidence"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.operators import graph
+from cooccur.session import cut_lineage
 from cooccur.sources.tables import ADJACENCY_LINES, read_table
 
 TOP_N = 10
@@ -29,6 +30,11 @@ def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.friend_edges(_parsed(spark, base_dir))
 
 
+def _stored_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The listings stored once in the shared folder, for jobs that read them several times."""
+    return cut_lineage(_edges(spark, base_dir))
+
+
 def parse_adjacency_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept friend-list lines: file, offset, user_id and the friends as listed."""
     return _parsed(spark, base_dir)
@@ -61,17 +67,17 @@ def friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mutual_friend_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mutual-friend counts of all pairs sharing a friend, flagged if already friends."""
-    return graph.mutual_friend_counts(_edges(spark, base_dir))
+    return graph.mutual_friend_counts(_stored_edges(spark, base_dir))
 
 
 def stranger_pair_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mutual-friend counts of pairs that are not yet friends."""
-    return graph.stranger_pair_scores(_edges(spark, base_dir))
+    return graph.stranger_pair_scores(_stored_edges(spark, base_dir))
 
 
 def ranked_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten candidates per user with rank and count."""
-    ranked = graph.top_n_candidates(graph.stranger_pair_scores(_edges(spark, base_dir)), TOP_N)
+    ranked = graph.top_n_candidates(graph.stranger_pair_scores(_stored_edges(spark, base_dir)), TOP_N)
     return ranked.select(
         "user_id", "candidate_id", F.col("rank").cast("int").alias("rank"), "mutual_friends"
     )
@@ -79,24 +85,24 @@ def ranked_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recommend_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to ten recommended non-friends per user, in rank order."""
-    return graph.recommend_from_edges(_edges(spark, base_dir), TOP_N)
+    return graph.recommend_from_edges(_stored_edges(spark, base_dir), TOP_N)
 
 
 def recommend_friends_all_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recommendations with a row (maybe an empty list) for every user with a line."""
     parsed = _parsed(spark, base_dir)
-    recs = graph.recommend_from_edges(graph.friend_edges(parsed), TOP_N)
+    recs = graph.recommend_from_edges(cut_lineage(graph.friend_edges(parsed)), TOP_N)
     return graph.with_all_users(recs, parsed)
 
 
 def mutual_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many stranger pairs have each mutual-friend count."""
-    return graph.mutual_count_histogram(graph.stranger_pair_scores(_edges(spark, base_dir)))
+    return graph.mutual_count_histogram(graph.stranger_pair_scores(_stored_edges(spark, base_dir)))
 
 
 def mutual_friends_explained(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shared friends behind every top-ten recommendation."""
-    explained = graph.mutual_friends_explained(_edges(spark, base_dir), TOP_N)
+    explained = graph.mutual_friends_explained(_stored_edges(spark, base_dir), TOP_N)
     return explained.select(
         "user_id", "candidate_id", F.col("rank").cast("int").alias("rank"), "mutual_friends"
     )
@@ -104,7 +110,7 @@ def mutual_friends_explained(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_recommend_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-ten recommendations from scores that sample the members of very long lists."""
-    return graph.recommend_by_score(graph.sampled_pair_scores(_edges(spark, base_dir)), TOP_N)
+    return graph.recommend_by_score(graph.sampled_pair_scores(_stored_edges(spark, base_dir)), TOP_N)
 
 
 # --------------------------------------------------------------------------
