@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.operators import graph
-from cooccur.session import cut_lineage
+from cooccur.session import cut_lineage, store_table
 from cooccur.sources.tables import ADJACENCY_LINES, read_table
 
 TOP_N = 10
@@ -42,12 +42,12 @@ def parse_adjacency_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adjacency_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed friend-list lines with the reason they were set aside."""
-    return graph.adjacency_quarantine(_lines(spark, base_dir))
+    return store_table(graph.adjacency_quarantine(_lines(spark, base_dir)), "adjacency-quarantine")
 
 
 def friend_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each user's merged, de-duplicated friend set and number of lines."""
-    return graph.friend_lists(_parsed(spark, base_dir))
+    return store_table(graph.friend_lists(_parsed(spark, base_dir)), "friend-lists", "user_id")
 
 
 def friend_edges(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cooccur.operators import sketches as S
 from cooccur.operators import text as T
+from cooccur.session import store_table
 from cooccur.sources.tables import CORPUS_LINES, SKIP_PATTERNS, read_table
 
 PATTERN_FILES = ["patterns/punctuation.txt", "patterns/legal.txt"]
@@ -58,9 +59,10 @@ def skip_pattern_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_corpus_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line folded and with skip-pattern matches deleted."""
-    return T.clean_lines(
+    cleaned = T.clean_lines(
         _lines(spark, base_dir), case_sensitive=False, patterns=_patterns(spark, base_dir)
     )
+    return store_table(cleaned, "clean-corpus-lines")
 
 
 def corpus_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

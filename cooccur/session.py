@@ -44,3 +44,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_table(df: DataFrame, purpose: str, partition_key: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh folder of the shared folder and read it back.
+
+    With ``partition_key`` the rows are hash-distributed by that column before
+    the write, so each file holds all rows of its keys.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    out = df.repartition(partition_key) if partition_key else df
+    out.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -132,3 +132,37 @@ def streaming_word_count(
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     core.run_until_caught_up(writer, checkpoint)
     return core.read_latest(spark, output)
+
+
+def ingest_friend_events(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Stream change events into an events table and a quarantine table; returns both.
+
+    Each event_id is stored once, in ``output/events`` with its normalised
+    action when it is valid and in ``output/quarantine`` with the reason
+    otherwise.  Redeliveries are recognised by event_id however late they
+    come.  Every micro-batch writes its rows to folders named by its batch
+    id, so a replayed batch replaces its own rows instead of adding them again.
+    """
+    stream = core.table_stream(spark, source, max_files_per_trigger).select(*E.EVENT_COLUMNS)
+    once = stream.dropDuplicates(["event_id"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        classified = E.classify_events(batch).cache()
+        classified.where(F.col("reason").isNull()).select(*E.EVENT_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(f"{output}/events/batch={batch_id:012d}")
+        classified.where(F.col("reason").isNotNull()).select("event_id", "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{output}/quarantine/batch={batch_id:012d}")
+        classified.unpersist()
+
+    core.run_until_caught_up(once.writeStream.foreachBatch(store), checkpoint)
+    events = spark.read.parquet(f"{output}/events").drop("batch")
+    quarantine = spark.read.parquet(f"{output}/quarantine").drop("batch")
+    return events, quarantine

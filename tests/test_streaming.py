@@ -127,3 +127,18 @@ def test_apply_decisions_keeps_latest(spark, base):
     events = spark.read.parquet(f"{base}/friend_events.parquet")
     applied = E.apply_friend_events(edges, events)
     assert_same(applied, event_jobs.APPLY_FRIEND_EVENTS_SQL, base)
+
+
+def test_friend_event_ingest_keeps_each_event_once(spark, base, scratch_dir):
+    events = pd.read_parquet(f"{base}/friend_events.parquet")
+    events = pd.concat([events, events.iloc[::5]], ignore_index=True).sample(frac=1.0, random_state=11)
+    source = f"{scratch_dir}/events"
+
+    def run():
+        return jobs.ingest_friend_events(
+            spark, source, f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=2
+        )
+
+    valid, quarantine = run_in_two_rounds(events, source, split(events, 6), run)
+    assert_same(valid, event_jobs.INGEST_FRIEND_EVENTS_SQL, base)
+    assert_same(quarantine, event_jobs.FRIEND_EVENT_QUARANTINE_SQL, base)
