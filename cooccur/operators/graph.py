@@ -452,3 +452,18 @@ def recommend_by_score(scores: DataFrame, n: int = 10) -> DataFrame:
     return recommendations_from_scores(
         scores.select("user_id", "candidate_id", F.col("score").alias("mutual_friends")), n
     )
+
+
+def adamic_adar_scores(edges: DataFrame, cell: int = DEFAULT_CELL, digits: int = 9) -> DataFrame:
+    """Stranger pairs scored by the sum over shared friends m of 1 / ln |L(m)|.
+
+    A shared friend with a short list says more than a hub that lists
+    everyone (Adamic and Adar, 2003).  The score is rounded to ``digits``
+    decimals so that equal sums added in a different order rank the same.
+    Returns (user_id, candidate_id, score).
+    """
+    pairs = co_listed_pairs(edges, cell, with_list_size=True)
+    scores = pairs.groupBy("user_id", "candidate_id").agg(
+        F.round(F.sum(1.0 / F.log(F.col("list_size"))), digits).alias("score")
+    )
+    return exclude_friends(scores, edges)

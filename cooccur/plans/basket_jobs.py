@@ -136,6 +136,16 @@ def association_rules_from_baskets(baskets: DataFrame, support: int, top: int) -
     )
 
 
+def pair_rule_lift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pair rule with its lift: confidence relative to how common the consequent is."""
+    baskets = cut_lineage(_baskets(spark, base_dir))
+    sets = I.distinct_basket_items(baskets)
+    rules = _pair_rules(baskets, sets)
+    return R.with_lift(rules, I.item_session_counts(sets), baskets.count()).select(
+        "antecedent", "consequent", "support", "confidence", "lift"
+    )
+
+
 def frequent_itemsets_all_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequent itemsets of every size, searched level by level."""
     return I.frequent_itemsets_all_levels(_baskets(spark, base_dir), SUPPORT)
@@ -263,6 +273,13 @@ QUALIFY rank <= {TOP_ITEMS}"""
 
 INCREMENTAL_FREQUENT_PAIRS_SQL = FREQUENT_PAIRS_SQL
 
+PAIR_RULE_LIFT_SQL = f"""WITH {_BASKET_CTE}, shares AS (
+    SELECT item, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM baskets) AS share
+    FROM set_entries GROUP BY item
+)
+SELECT r.antecedent, r.consequent, r.support, r.confidence, r.confidence / s.share AS lift
+FROM pair_rules r JOIN shares s ON s.item = r.consequent"""
+
 VISITOR_RECOMMENDATIONS_SQL = f"""WITH {_BASKET_CTE},
 visitors AS (SELECT DISTINCT session_id, visitor_id FROM sessions WHERE visitor_id IS NOT NULL),
 visits AS (

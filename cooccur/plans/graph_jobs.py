@@ -113,6 +113,11 @@ def approx_recommend_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.recommend_by_score(graph.sampled_pair_scores(_stored_edges(spark, base_dir)), TOP_N)
 
 
+def adamic_adar_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to ten non-friends per user, ranked by shared friends weighted by 1 / ln(list length)."""
+    return graph.recommend_by_score(graph.adamic_adar_scores(_stored_edges(spark, base_dir)), TOP_N)
+
+
 # --------------------------------------------------------------------------
 # The same results in DuckDB SQL, over a view ``adjacency_lines``.
 
@@ -239,3 +244,20 @@ FROM ranked r
 JOIN edges a ON a.friend_id = r.user_id
 JOIN edges b ON b.user_id = a.user_id AND b.friend_id = r.candidate_id
 GROUP BY r.user_id, r.candidate_id, r.rank"""
+
+ADAMIC_ADAR_RECOMMENDATIONS_SQL = f"""WITH {_GRAPH_CTE}, sizes AS (
+    SELECT user_id, count(*) AS d FROM edges GROUP BY user_id
+), weighted AS (
+    SELECT a.friend_id AS user_id, b.friend_id AS candidate_id,
+           round(sum(1.0 / ln(s.d)), 9) AS score
+    FROM edges a JOIN edges b ON a.user_id = b.user_id AND a.friend_id <> b.friend_id
+    JOIN sizes s ON s.user_id = a.user_id
+    GROUP BY 1, 2
+), top AS (
+    SELECT w.user_id, w.candidate_id,
+           row_number() OVER (PARTITION BY w.user_id ORDER BY w.score DESC, w.candidate_id) AS rank
+    FROM weighted w
+    WHERE NOT EXISTS (SELECT 1 FROM edges e WHERE e.user_id = w.user_id AND e.friend_id = w.candidate_id)
+    QUALIFY rank <= {TOP_N}
+)
+SELECT user_id, list(candidate_id ORDER BY rank) AS recommendations FROM top GROUP BY user_id"""
