@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep state between runs write below this
-    folder, because every executor can reach it.  A missing setting is an
-    error: a machine-local fallback would lose data when an executor dies.
+    folder, because every executor can reach it.  On a cluster a missing
+    setting is an error: a machine-local fallback would lose data when an
+    executor dies.  A session in local mode runs all executors on this
+    machine, so there a fresh temporary folder is shared by all of them and
+    is set as the session's checkpoint folder.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="cooccur-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
