@@ -467,3 +467,28 @@ def adamic_adar_scores(edges: DataFrame, cell: int = DEFAULT_CELL, digits: int =
         F.round(F.sum(1.0 / F.log(F.col("list_size"))), digits).alias("score")
     )
     return exclude_friends(scores, edges)
+
+
+# Lower bounds of the friend-count bands used by :func:`recommendation_coverage`.
+DEGREE_BANDS = (0, 1, 2, 5, 10, 20, 50, 100)
+
+
+def recommendation_coverage(
+    friend_lists: DataFrame, recs: DataFrame, bands: tuple[int, ...] = DEGREE_BANDS
+) -> DataFrame:
+    """Per band of friend count: users, users with a recommendation, and mean list length.
+
+    ``friend_lists`` is (user_id, friends); ``recs`` is (user_id,
+    recommendations).  A band is named by its smallest friend count.
+    """
+    size = F.size("friends")
+    band = F.lit(bands[0])
+    for lower in bands[1:]:
+        band = F.when(size >= lower, F.lit(lower)).otherwise(band)
+    lengths = recs.select("user_id", F.size("recommendations").alias("length"))
+    joined = friend_lists.select("user_id", band.alias("band_start")).join(lengths, "user_id", "left")
+    return joined.groupBy("band_start").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count("length").alias("users_with_recommendations"),
+        F.avg(F.coalesce("length", F.lit(0))).alias("mean_recommendations"),
+    ).select(F.col("band_start").cast("int"), "users", "users_with_recommendations", "mean_recommendations")

@@ -113,6 +113,14 @@ def approx_recommend_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.recommend_by_score(graph.sampled_pair_scores(_stored_edges(spark, base_dir)), TOP_N)
 
 
+def recommendation_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many users in each friend-count band get recommendations, and how many."""
+    parsed = _parsed(spark, base_dir)
+    lists = graph.friend_lists(parsed)
+    recs = graph.recommend_from_edges(_stored_edges(spark, base_dir), TOP_N)
+    return graph.recommendation_coverage(lists, recs)
+
+
 def adamic_adar_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to ten non-friends per user, ranked by shared friends weighted by 1 / ln(list length)."""
     return graph.recommend_by_score(graph.adamic_adar_scores(_stored_edges(spark, base_dir)), TOP_N)
@@ -261,3 +269,16 @@ ADAMIC_ADAR_RECOMMENDATIONS_SQL = f"""WITH {_GRAPH_CTE}, sizes AS (
     QUALIFY rank <= {TOP_N}
 )
 SELECT user_id, list(candidate_id ORDER BY rank) AS recommendations FROM top GROUP BY user_id"""
+
+RECOMMENDATION_COVERAGE_SQL = f"""WITH {_GRAPH_CTE}, lists AS (
+    SELECT l.user_id, coalesce(f.n, 0) AS n
+    FROM (SELECT DISTINCT user_id FROM parsed) l
+    LEFT JOIN (SELECT user_id, count(*) AS n FROM edges GROUP BY user_id) f USING (user_id)
+)
+SELECT CAST(CASE WHEN n >= 100 THEN 100 WHEN n >= 50 THEN 50 WHEN n >= 20 THEN 20
+                 WHEN n >= 10 THEN 10 WHEN n >= 5 THEN 5 WHEN n >= 2 THEN 2
+                 WHEN n >= 1 THEN 1 ELSE 0 END AS INTEGER) AS band_start,
+       count(*) AS users, count(r.user_id) AS users_with_recommendations,
+       avg(coalesce(len(r.recommendations), 0)) AS mean_recommendations
+FROM lists l LEFT JOIN recs r USING (user_id)
+GROUP BY 1"""
