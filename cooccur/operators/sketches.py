@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cooccur.session import cut_lineage
+
 # Default log2 of the number of HyperLogLog buckets: 4,096 buckets give a
 # relative standard error of about 1.6%.
 HLL_LG_K = 12
@@ -141,7 +143,9 @@ def heavy_hitters(values: DataFrame, column: str, phi: float, epsilon: float) ->
     summaries = values.select(F.col(column).cast("string").alias(column)).where(
         F.col(column).isNotNull()
     ).mapInPandas(_misra_gries(column, k), "value string, count bigint")
-    summaries = summaries.cache()
+    # Stored once (at most ceil(1/epsilon) + 1 rows per partition) so the
+    # total and the estimates both read it without a second pass.
+    summaries = cut_lineage(summaries)
     total = summaries.where(F.col("value").isNull()).agg(F.sum("count"))
     estimates = (
         summaries.where(F.col("value").isNotNull())

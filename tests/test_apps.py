@@ -8,7 +8,6 @@ import pytest
 from cooccur import apps
 from cooccur.plans import basket_jobs, graph_jobs, text_jobs
 from cooccur.operators import graph
-from tests.oracle import rows
 
 
 @pytest.fixture(scope="module")
