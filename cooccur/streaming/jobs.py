@@ -49,11 +49,14 @@ def hourly_item_views(
     checkpoint: str,
     lateness_seconds: int = 7200,
     max_files_per_trigger: int | None = None,
+    tolerance_seconds: int = 3600,
 ) -> DataFrame:
     """Sessions viewing each item per hour of session start, each hour emitted once.
 
     A session counts when it arrived at most ``lateness_seconds`` after its
-    hour ended.  Output rows are (window_start, item, sessions).
+    hour ended.  Files may be delivered up to ``tolerance_seconds`` out of
+    arrival order without losing records.  Output rows are (window_start,
+    item, sessions).
     """
     stream = core.table_stream(spark, source, max_files_per_trigger).select(
         "session_id",
@@ -62,7 +65,12 @@ def hourly_item_views(
         F.array_distinct(I.split_items(F.col("items"))).alias("items"),
     )
     counted = closing_windows(
-        stream, "started_at", "received_at", ["session_id"], lateness_seconds=lateness_seconds
+        stream,
+        "started_at",
+        "received_at",
+        ["session_id"],
+        lateness_seconds=lateness_seconds,
+        tolerance_seconds=tolerance_seconds,
     )
     views = (
         counted.select(CLOCK, "window_start", F.explode("items").alias("item"))
@@ -81,6 +89,7 @@ def hourly_friend_adds(
     checkpoint: str,
     lateness_seconds: int = 7200,
     max_files_per_trigger: int | None = None,
+    tolerance_seconds: int = 3600,
 ) -> DataFrame:
     """Valid ``add`` events and distinct acting users per hour of event time, each hour emitted once.
 
@@ -90,7 +99,12 @@ def hourly_friend_adds(
     """
     stream = core.table_stream(spark, source, max_files_per_trigger).select(*E.EVENT_COLUMNS)
     counted = closing_windows(
-        stream, "event_time", "received_at", ["event_id"], lateness_seconds=lateness_seconds
+        stream,
+        "event_time",
+        "received_at",
+        ["event_id"],
+        lateness_seconds=lateness_seconds,
+        tolerance_seconds=tolerance_seconds,
     )
     adds = (
         counted.withColumn("action", E.normalized_action(F.col("action")))
