@@ -183,7 +183,10 @@ def friend_counts(parsed: DataFrame) -> DataFrame:
 
 
 def co_listed_pairs(
-    edges: DataFrame, cell: int = DEFAULT_CELL, with_list_size: bool = False
+    edges: DataFrame,
+    cell: int = DEFAULT_CELL,
+    with_list_size: bool = False,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Ordered pairs (user_id, candidate_id) of distinct members of one list, one per list.
 
@@ -195,6 +198,8 @@ def co_listed_pairs(
     copies grow with k * d rather than d^2.  For ordinary lists k = 1 and the
     plan is a plain equi-join.  Also returns the shared friend as ``via``
     and, if ``with_list_size``, the length of its list as ``list_size``.
+    With ``users`` (a ``user_id`` column) only pairs whose first id is one of
+    them are made; the grid still bounds every cell.
     """
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("list_size")).withColumn(
         "k", F.greatest(F.lit(1), F.ceil(F.col("list_size") / F.lit(cell))).cast("int")
@@ -213,6 +218,8 @@ def co_listed_pairs(
         spread.alias("col"),
         *(["list_size"] if with_list_size else []),
     )
+    if users is not None:
+        left = left.join(users.select("user_id"), "user_id", "left_semi")
     right = members.select(
         "via",
         F.col("member").alias("candidate_id"),
