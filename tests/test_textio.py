@@ -123,3 +123,10 @@ def test_friendless_user_kept(spark, scratch_dir):
     adjacency = textio.read_adjacency(spark, scratch_dir)
     assert rows(adjacency.collect()) == [(1, (2,)), (2, (1,)), (3, ()), (4, ())]
     assert graph.recommend_from_edges(graph.friend_edges(adjacency)).count() == 0
+
+
+def test_empty_recommendation_list_prints_nothing_after_the_tab(spark, scratch_dir):
+    # Made-up rows: one user with candidates, one without.
+    recs = spark.createDataFrame([(1, [3, 2]), (4, [])], "user_id bigint, recommendations array<bigint>")
+    textio.write_recommendations(recs, f"{scratch_dir}/all")
+    assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/all").collect()) == ["1\t3,2", "4\t"]
