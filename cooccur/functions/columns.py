@@ -25,8 +25,8 @@ ITEM_CODE_PATTERN = r"^[a-z]{2}[0-9]{6}$"
 
 
 def strip_chars(col: Column, chars: str) -> Column:
-    """Remove the given characters from both ends of a string."""
-    return F.regexp_replace(col, f"^[{chars}]+|[{chars}]+$", "")
+    """Remove the given characters from both ends of a string (no regular expression)."""
+    return F.btrim(col, F.lit(chars))
 
 
 def parse_long(token: Column) -> Column:
