@@ -94,3 +94,13 @@ def test_word_count_job_rejects_invalid_pattern(spark, scratch_dir):
         f.write("ok\n*.bak\n")
     with pytest.raises(ValueError, match=r"bad.txt:2"):
         apps.word_count(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", pattern_files=[f"{scratch_dir}/bad.txt"])
+
+
+def test_command_line_word_count(spark, scratch_dir, capsys):
+    # Made-up text for the command-line check.
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/a.txt", "w") as f:
+        f.write("One two, two\nTWO three\n")
+    assert apps.main(["word-count", f"{scratch_dir}/in", f"{scratch_dir}/out", "--fold-case"]) == 0
+    assert capsys.readouterr().out.strip().endswith('{"input_words": 5}')
+    assert sorted(read_output(spark, f"{scratch_dir}/out")) == ["one\t1", "three\t1", "two\t2", "two,\t1"]
