@@ -130,3 +130,15 @@ def test_empty_recommendation_list_prints_nothing_after_the_tab(spark, scratch_d
     recs = spark.createDataFrame([(1, [3, 2]), (4, [])], "user_id bigint, recommendations array<bigint>")
     textio.write_recommendations(recs, f"{scratch_dir}/all")
     assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/all").collect()) == ["1\t3,2", "4\t"]
+
+
+def test_read_lines_without_offsets_keeps_every_line(spark, scratch_dir):
+    # Made-up lines, including an empty one and one ending in a carriage return.
+    with open(f"{scratch_dir}/t.txt", "wb") as f:
+        f.write(b"alpha beta\n\ngamma\r\nlast")
+    got = textio.read_lines(spark, scratch_dir, partitions=3, with_offsets=False)
+    assert got.columns == ["file", "line"]
+    assert got.rdd.getNumPartitions() == 3
+    assert sorted(r.line for r in got.collect()) == sorted(["alpha beta", "", "gamma\r", "last"])
+    with_offsets = textio.read_lines(spark, scratch_dir).orderBy("offset").collect()
+    assert [(r.offset, r.line) for r in with_offsets] == [(0, "alpha beta"), (11, ""), (12, "gamma\r"), (19, "last")]
