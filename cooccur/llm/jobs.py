@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cooccur.llm.bpe import decoded, default_tokenizer_path, load_vocabulary, with_token_ids
+from cooccur.llm.inner_products import largest_products, scaled_integers
 from cooccur.llm.language import fit_languages, with_language
 from cooccur.llm.mixing import with_copies
 from cooccur.llm.pages import with_main_text
+from cooccur.llm.permutations import nearest_neighbours, permutation_index
 from cooccur.llm.quality import fit_quality, with_quality
 from cooccur.llm.toxicity import fit_toxicity, with_toxicity
+from cooccur.llm.vectors import finite
+from cooccur.session import store_table
 from cooccur.sources.tables import table_path
 
 PREDICTED_FROM = 0.3
@@ -68,3 +73,30 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every web page."""
     return with_main_text(_table(spark, sf_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def largest_integer_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five largest products of every fiftieth vector with all others, in whole numbers."""
+    vectors = _table(spark, sf_dir, "embeddings").filter(finite(F.col("embedding")))
+    return largest_products(
+        vectors.select("vec_id", scaled_integers(F.col("embedding")).alias("embedding")), F.col("vec_id") % 50 == 0
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest neighbours by cosine of every fiftieth vector among all others."""
+    index = store_table(permutation_index(_table(spark, sf_dir, "embeddings")), "permutation-index")
+    return nearest_neighbours(index, index.filter(F.col("vec_id") % 50 == 0))
+
+
+def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document as token ids and decoded again, with digests of both to compare copies by."""
+    vocabulary = load_vocabulary(tokenizer or default_tokenizer_path())
+    encoded = with_token_ids(_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
+    text = decoded(F.col("token_ids"), encoded, vocabulary)
+    return encoded.select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(text.cast("binary"), 256).alias("decoded_sha256"),
+    )
