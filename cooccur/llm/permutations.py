@@ -9,7 +9,7 @@ measured exactly.
 
 With the default settings, a search measures 10% of all vectors.  On random
 vectors of 64 components, where neighbours are barely closer than others, it finds
-99% of the true five nearest.
+98% of the true five nearest.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from cooccur.llm.vectors import (
     matrix,
 )
 
-PIVOTS = 128
-LISTED = 64
+PIVOTS = 192
+LISTED = 128
+SAMPLE = 2048
+CLOSE = 0.5
 MEASURED = 0.1
 LEAST_MEASURED = 512
 
@@ -43,21 +45,37 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
+def spread_pivots(rows: np.ndarray, pivots: int) -> np.ndarray:
+    """Up to ``pivots`` unit vectors, those close to an earlier one only if others run out.
+
+    Pivots inside one dense group would all move together and tell other vectors
+    apart badly.
+    """
+    if not len(rows):
+        return rows
+    rows = unit_rows(rows)
+    chosen, spare = [], []
+    for k, row in enumerate(rows):
+        near = len(chosen) and (rows[chosen] @ row).max() >= CLOSE
+        (spare if near or len(chosen) == pivots else chosen).append(k)
+    return rows[(chosen + spare)[:pivots]]
+
+
 def permutation_index(vectors: DataFrame, pivots: int = PIVOTS, listed: int = LISTED) -> DataFrame:
     """``vec_id`` and ``embedding`` of every usable row, with its nearest pivots in ``nearest``.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component,
-    take no part.  The pivots are the ``pivots`` rows with the smallest hash of
-    their components, so copies of one vector do not crowd out others.
+    take no part.  The pivots come from the ``SAMPLE`` rows with the smallest hash
+    of their components.
     """
     usable = vectors.select("vec_id", "embedding").filter(
         finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     )
     sample = (
-        usable.select("embedding", F.xxhash64("embedding").alias("h")).distinct().orderBy("h").limit(pivots)
+        usable.select("embedding", F.xxhash64("embedding").alias("h")).distinct().orderBy("h").limit(SAMPLE)
     )
-    rows = matrix(sample.toPandas()["embedding"])
-    shared = vectors.sparkSession.sparkContext.broadcast(unit_rows(rows) if len(rows) else rows)
+    chosen = spread_pivots(matrix(sample.toPandas()["embedding"]), pivots)
+    shared = vectors.sparkSession.sparkContext.broadcast(chosen)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pivot = shared.value
