@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cooccur.llm.bpe import decoded, default_tokenizer_path, load_vocabulary, with_token_ids
 from cooccur.llm.inner_products import largest_products, scaled_integers
+from cooccur.llm.jaccard import Similarity, similar_documents
 from cooccur.llm.language import fit_languages, with_language
 from cooccur.llm.mixing import with_copies
 from cooccur.llm.pages import with_main_text
@@ -100,3 +101,8 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(text.cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents(_table(spark, sf_dir, "documents"), Similarity(words=3, percent=90))
