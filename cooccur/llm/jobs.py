@@ -9,6 +9,7 @@ from cooccur.llm.bpe import decoded, default_tokenizer_path, load_vocabulary, wi
 from cooccur.llm.inner_products import largest_products, scaled_integers
 from cooccur.llm.jaccard import Similarity, similar_documents
 from cooccur.llm.language import fit_languages, with_language
+from cooccur.llm.lines import without_repeated_lines
 from cooccur.llm.mixing import with_copies
 from cooccur.llm.pages import with_main_text
 from cooccur.llm.permutations import nearest_neighbours, permutation_index
@@ -106,3 +107,8 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(_table(spark, sf_dir, "documents"), Similarity(words=3, percent=90))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document after all but the first of its lines' occurrences in the corpus are gone."""
+    return without_repeated_lines(_table(spark, sf_dir, "documents")).select("doc_id", "text")

@@ -27,20 +27,29 @@ def powers(bits: int) -> np.ndarray:
     return np.multiply.accumulate(np.full(1 << bits, FACTOR))
 
 
+def text_bytes(text: str | None) -> np.ndarray:
+    """The text in UTF-8 with A-Z in lower case."""
+    return np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash of every word, split at ASCII white space, with A-Z in lower case."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
+    return placed_words(text_bytes(text))[1]
+
+
+def placed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word begins, and its hash."""
     inside = ~SPACES[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return starts, np.zeros(0, np.uint64)
     # A byte counts by its place in the word; the spaces after a word count nothing.
     place = np.arange(len(data)) - np.maximum.accumulate(np.where(first, np.arange(len(data)), 0))
     values = BYTE_VALUES[data] * powers(int(place.max()).bit_length())[place]
     values[~inside] = 0
-    return mixed(np.add.reduceat(values, starts))
+    return starts, mixed(np.add.reduceat(values, starts))
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
