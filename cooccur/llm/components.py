@@ -22,6 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("to")
     ).filter(F.col("node") > F.col("to"))
+    edges = store_table(edges.distinct(), "edges")
     while True:
         both = edges.union(edges.select("to", "node"))
         lowest = both.groupBy("node").agg(F.min("to").alias("low"))

@@ -36,14 +36,20 @@ SLACK = 1e-9
 
 def scaled_integers(vector: Column, factor: int = 256) -> Column:
     """Every component as ``floor(factor * x)``, with ``x`` in double precision."""
-    return F.transform(vector, lambda x: F.floor(F.lit(float(factor)) * x.cast("double")).cast("double"))
+
+    def scaled(x: Column) -> Column:
+        product = F.lit(float(factor)) * x.cast("double")
+        small = F.abs(product) < float(1 << 53)  # larger doubles are whole numbers already
+        return F.when(small, F.floor(product).cast("double")).otherwise(product)
+
+    return F.transform(vector, scaled)
 
 
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """The ``k`` largest products of every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding`` with whole numbers as components;
-    ``score`` is exact while products stay below 2 ** 53.  ``is_query`` marks the
+    ``score`` is exact while products stay below 2 ** 53, and null beyond 64 bits.  ``is_query`` marks the
     rows to search for; each is compared with every row but itself.  Rows that are
     null or hold null or non-finite components take no part.  Ties go to the
     smaller ``vec_id``; if there are fewer than ``k`` other rows, all are returned.
@@ -126,4 +132,4 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFr
         .select("block", "part", "vec_id", "embedding", "length")
     )
     hits = best_of_blocks(stored, queries, search, k, "double")
-    return hits.withColumn("score", F.col("score").cast("long"))
+    return hits.withColumn("score", F.col("score").try_cast("long"))

@@ -36,7 +36,8 @@ def source_targets(
     own; what is left over goes to the others by weight.
 
     The sources that end at their limit are those that reach it first as the
-    common level rises, so one pass in that order finds the level.
+    common level rises.  Of the levels that leave the next source below its limit,
+    the highest is the first, and the one that shares all words.
     """
     everything = Window.partitionBy()
     place = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
@@ -44,7 +45,7 @@ def source_targets(
     before = first.rowsBetween(Window.unboundedPreceding, -1)
     left = F.col("_total") - F.coalesce(F.sum("_limit").over(before), F.lit(0.0))
     sharing = F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0))
-    level = F.min(F.when(F.col("_fills_at") >= F.col("_level"), F.col("_level"))).over(everything)
+    level = F.max(F.when(F.col("_fills_at") >= F.col("_level"), F.col("_level"))).over(everything)
     return (
         sizes.withColumn("_weight", F.element_at(F.array(*map(F.lit, map(float, weights))), place + 1))
         .withColumn("_limit", F.col("source_size") * F.lit(float(max_repeats)))
@@ -89,8 +90,8 @@ def with_copies(
     )
     line = Window.partitionBy("source").orderBy("_band", "_slice").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(line), F.lit(0)))
-    same_source = blocks["source"].eqNullSafe(targets["source"])
-    blocks = blocks.join(targets, same_source).select(
+    targets = targets.withColumnRenamed("source", "_target_of")
+    blocks = blocks.join(targets, F.col("source").eqNullSafe(F.col("_target_of"))).select(
         *(blocks[name].alias(f"_of{name}") for name in block), "_before", "source_size", "target"
     )
     here = [F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in block]
@@ -111,7 +112,6 @@ def with_copies(
 
 def mix_sources(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as often as it was taken, with its own columns only."""
-    taken = with_copies(documents, **options).filter("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
-        *documents.columns
-    )
+    rows = documents.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    taken = with_copies(rows, **options).filter("copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
