@@ -27,9 +27,8 @@ from cooccur.llm.components import connected_components
 from cooccur.llm.shingles import FACTOR, mixed, shingle_set
 from cooccur.session import store_table
 
-BAND = 1.5
+BAND = 1.3
 BLOCK_SHINGLES = 1_000_000
-TELLING = 3
 
 
 @dataclass(frozen=True)
@@ -51,12 +50,12 @@ def parts_of(band: int, percent: int) -> tuple[int, int]:
 
     Linked sets of up to ``u`` n-grams have a union of at most ``200 u / (100 + percent)``
     and differ in ``100 - percent`` per cent of it.  With one part more, some part is
-    equal; the spare ones on top may be left out.  No parts are needed where linked
-    sets cannot differ at all.
+    equal; the spare ones on top allow every set to leave out that many.  No parts are
+    needed where linked sets cannot differ at all.
     """
     largest = int(np.ceil(BAND ** (band + 1) - 1e-9))
     differ = 2 * largest * (100 - percent) // (100 + percent)
-    spare = differ // 8
+    spare = differ // 2
     return (differ + 1 + spare, spare) if differ else (0, 0)
 
 
@@ -64,8 +63,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One key for the contents of every hash part of a set, in each band it is compared in.
 
     A set is compared in its own band, and in the next one if it is large enough to
-    be linked with a set from there.  Parts of fewer than ``TELLING`` n-grams match
-    by chance; they are left out if the spare parts cover them all.
+    be linked with a set from there.  Parts of few n-grams match by chance, so the
+    smallest ones are left out, as many as there are spare parts.  Of the equal parts
+    of two linked sets, the largest comes after more others than that in both, so it
+    is always kept.
     """
     if not len(shingles):
         return np.zeros(0, np.int64)
@@ -80,8 +81,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles * FACTOR))])
         content = total[edges[1:]] - total[edges[:-1]]
         key = mixed(content + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
-        weak = np.diff(edges) < TELLING
-        keys.append(key[~weak] if weak.sum() <= spare else key)
+        keys.append(key[np.argsort(np.diff(edges), kind="stable")[spare:]])
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
