@@ -11,17 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal integer; the 64-bit range is checked by try_cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Characters that separate tokens: space, tab, line feed, carriage return and
 # form feed.  Vertical tabs, no-break and ideographic spaces stay inside tokens.
 TOKEN_SEPARATORS = r"[ \t\n\r\f]+"
 
-# ASCII white space removed around session item lists.
-ASCII_SPACE_EDGES = r"^[ \t\n\u000B\f\r]+|[ \t\n\u000B\f\r]+$"
+# ASCII white space removed around session item lists and event actions.
+ASCII_SPACES = " \t\n\x0b\f\r"
 
 # A well-formed item code: two lower-case ASCII letters and six ASCII digits.
-ITEM_CODE_PATTERN = r"^[a-z]{2}[0-9]{6}$"
+ITEM_CODE_PATTERN = r"^[a-z]{2}[0-9]{6}\z"
 
 
 def strip_chars(col: Column, chars: str) -> Column:
@@ -29,6 +29,11 @@ def strip_chars(col: Column, chars: str) -> Column:
     return F.btrim(col, F.lit(chars))
 
 
+def folded(text: Column) -> Column:
+    """``text`` in lower case by Unicode's rules, whatever the locale of the JVM."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+
+
 def parse_long(token: Column) -> Column:
     """``token`` as a 64-bit integer, or null unless it is a signed decimal in range."""
     return F.when(token.rlike(INTEGER_PATTERN), token.try_cast("bigint"))

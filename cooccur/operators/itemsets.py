@@ -23,10 +23,11 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cooccur.functions.columns import ASCII_SPACE_EDGES, ITEM_CODE_PATTERN
+from cooccur.functions.columns import ASCII_SPACES, ITEM_CODE_PATTERN, strip_chars
 from cooccur.session import cut_lineage
 
 PAIR = ["item_a", "item_b"]
@@ -46,7 +47,7 @@ def check_support(min_support: int) -> int:
 
 def split_items(items):
     """Item entries of a raw session string: edge white space removed, split at single spaces."""
-    return F.array_remove(F.split(F.regexp_replace(items, ASCII_SPACE_EDGES, ""), " "), "")
+    return F.array_remove(F.split(strip_chars(items, ASCII_SPACES), " "), "")
 
 
 def parse_sessions(sessions: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -348,6 +349,7 @@ def approx_frequent_pairs(
 # Day-by-day pair counts
 
 DAY = "day"
+DAY_FILES = 16  # tasks, and files, that a day's counts are spread over at most
 
 
 def session_days(sessions: DataFrame) -> DataFrame:
@@ -356,6 +358,15 @@ def session_days(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn(DAY, F.date_from_unix_date(days_since_epoch))
 
 
+def finished_days(spark, store: str) -> list:
+    """The days whose counts are complete in ``store``, in order; none before the first run."""
+    try:
+        marks = spark.read.parquet(store).where(F.col("item_a").isNull())
+    except AnalysisException:  # nothing was stored yet
+        return []
+    return sorted(row[0] for row in marks.select(DAY).distinct().collect())
+
+
 def fold_day_pair_counts(sessions: DataFrame, store: str, days: list | None = None) -> None:
     """Count the pairs of the given days' sessions and store them, replacing those days.
 
@@ -366,10 +377,17 @@ def fold_day_pair_counts(sessions: DataFrame, store: str, days: list | None = No
     partitioned by day and written with dynamic partition overwrite, so other
     days are left untouched.  A redelivered session has the same start time
     as the original, falls on the same day and is counted once.
+
+    Every day also gets a row without items.  It replaces a day that has no pairs
+    any more, and marks the day as finished (see :func:`finished_days`).
     """
+    spark = sessions.sparkSession
     dated = session_days(sessions)
-    if days is not None:
+    if days is None:
+        finished = dated.select(DAY).distinct()
+    else:
         dated = dated.where(F.col(DAY).isin(list(days)))
+        finished = spark.createDataFrame([(day,) for day in days], f"{DAY} date")
     baskets = (
         dated.select("session_id", DAY, split_items(F.col("items")).alias("items"))
         .dropDuplicates(["session_id", DAY])
@@ -383,8 +401,11 @@ def fold_day_pair_counts(sessions: DataFrame, store: str, days: list | None = No
         F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias("item_b"),
     )
     counts = pairs.groupBy(DAY, *PAIR).agg(F.count(F.lit(1)).alias("sessions"))
+    none = F.lit(None).cast("string")
+    marks = finished.select(DAY, none.alias("item_a"), none.alias("item_b"), F.lit(0).cast("long").alias("sessions"))
     (
-        counts.repartition(DAY)
+        counts.unionByName(marks)
+        .repartition(DAY, F.pmod(F.xxhash64("item_a"), F.lit(DAY_FILES)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)
@@ -397,6 +418,7 @@ def stored_frequent_pairs(spark, store: str, min_support: int) -> DataFrame:
     s = check_support(min_support)
     return (
         spark.read.parquet(store)
+        .where(F.col("item_a").isNotNull())
         .groupBy(*PAIR)
         .agg(F.sum("sessions").cast("bigint").alias("sessions"))
         .where(F.col("sessions") >= s)

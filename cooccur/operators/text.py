@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cooccur.functions.columns import TOKEN_SEPARATORS, tokens, valid_java_regex
+from cooccur.functions.columns import TOKEN_SEPARATORS, folded, tokens, valid_java_regex
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class InvalidPatternError(ValueError):
 
 
 def fold_case(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Lower-case ``column``."""
-    return lines.withColumn(column, F.lower(F.col(column)))
+    """Lower-case ``column`` by Unicode's rules."""
+    return lines.withColumn(column, folded(F.col(column)))
 
 
 def strip_patterns(

@@ -16,7 +16,7 @@ from cooccur.operators import events as E
 from cooccur.operators import itemsets as I
 from cooccur.operators import text as T
 from cooccur.streaming import core
-from cooccur.streaming.windows import CLOCK, closing_windows
+from cooccur.streaming.windows import published_records, store_counted_records
 
 SESSION_COLUMNS = ["session_id", "visitor_id", "started_at", "received_at"]
 
@@ -49,14 +49,13 @@ def hourly_item_views(
     checkpoint: str,
     lateness_seconds: int = 7200,
     max_files_per_trigger: int | None = None,
-    tolerance_seconds: int = 3600,
+    complete: bool = False,
 ) -> DataFrame:
-    """Sessions viewing each item per hour of session start, each hour emitted once.
+    """Sessions viewing each item per hour of session start: (window_start, item, sessions).
 
-    A session counts when it arrived at most ``lateness_seconds`` after its
-    hour ended.  Files may be delivered up to ``tolerance_seconds`` out of
-    arrival order without losing records.  Output rows are (window_start,
-    item, sessions).
+    A session counts when it arrived at most ``lateness_seconds`` after its hour
+    ended, whenever its file is delivered.  Hours that are still open are left out
+    unless the input is ``complete``.
     """
     stream = core.table_stream(spark, source, max_files_per_trigger).select(
         "session_id",
@@ -64,22 +63,15 @@ def hourly_item_views(
         "received_at",
         F.array_distinct(I.split_items(F.col("items"))).alias("items"),
     )
-    counted = closing_windows(
-        stream,
-        "started_at",
-        "received_at",
-        ["session_id"],
-        lateness_seconds=lateness_seconds,
-        tolerance_seconds=tolerance_seconds,
+    store_counted_records(
+        stream, "started_at", "received_at", output, checkpoint, lateness_seconds=lateness_seconds
     )
-    views = (
-        counted.select(CLOCK, "window_start", F.explode("items").alias("item"))
-        .groupBy(CLOCK, "window_start", "item")
+    return (
+        published_records(spark, output, ["session_id"], complete)
+        .select("window_start", F.explode("items").alias("item"))
+        .groupBy("window_start", "item")
         .agg(F.count(F.lit(1)).alias("sessions"))
-        .select("window_start", "item", "sessions")
     )
-    core.run_until_caught_up(views.writeStream.format("parquet").outputMode("append"), checkpoint, output)
-    return spark.read.parquet(output)
 
 
 def hourly_friend_adds(
@@ -89,38 +81,29 @@ def hourly_friend_adds(
     checkpoint: str,
     lateness_seconds: int = 7200,
     max_files_per_trigger: int | None = None,
-    tolerance_seconds: int = 3600,
+    complete: bool = False,
 ) -> DataFrame:
-    """Valid ``add`` events and distinct acting users per hour of event time, each hour emitted once.
+    """Valid ``add`` events and distinct acting users per hour: (window_start, adds, users).
 
     Events are validated as in :func:`cooccur.operators.events.valid_events`.
-    Distinct users are counted by a first aggregation per (hour, user) whose
-    rows the second aggregation counts, so no hour ever holds a set of users.
+    Lateness and open hours are as in :func:`hourly_item_views`.  Distinct users are
+    counted by a first aggregation per (hour, user) whose rows the second one
+    counts, so no hour ever holds a set of users.
     """
     stream = core.table_stream(spark, source, max_files_per_trigger).select(*E.EVENT_COLUMNS)
-    counted = closing_windows(
-        stream,
-        "event_time",
-        "received_at",
-        ["event_id"],
-        lateness_seconds=lateness_seconds,
-        tolerance_seconds=tolerance_seconds,
+    store_counted_records(
+        stream, "event_time", "received_at", output, checkpoint, lateness_seconds=lateness_seconds
     )
     adds = (
-        counted.withColumn("action", E.normalized_action(F.col("action")))
+        published_records(spark, output, ["event_id"], complete)
+        .withColumn("action", E.normalized_action(F.col("action")))
         .withColumn("reason", E.rejection_reason())
         .where(F.col("reason").isNull() & (F.col("action") == E.ADD))
     )
-    per_user = adds.groupBy(CLOCK, "window_start", "user_id").agg(F.count(F.lit(1)).alias("n"))
-    per_hour = per_user.groupBy(CLOCK, "window_start").agg(
+    per_user = adds.groupBy("window_start", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("window_start").agg(
         F.sum("n").cast("bigint").alias("adds"), F.count(F.lit(1)).alias("users")
     )
-    core.run_until_caught_up(
-        per_hour.select("window_start", "adds", "users").writeStream.format("parquet").outputMode("append"),
-        checkpoint,
-        output,
-    )
-    return spark.read.parquet(output)
 
 
 def streaming_word_count(

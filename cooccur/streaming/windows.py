@@ -1,58 +1,62 @@
-"""Event-time windows that close by a fixed lateness rule and are emitted once.
-
-A record belongs to the window of its event time.  It is counted only when
-its arrival time is at most ``lateness`` after the window ends; that rule
-depends on the record alone, so which records count never depends on the
-order in which they arrive.
-
-To emit each window exactly once, after it can no longer change, the stream
-carries a clock column: the window's closing time for records that count and
-the arrival time for records that are too late.  The clock's watermark is
-the latest clock seen minus the window length, the lateness and a
-``tolerance`` for records delivered out of arrival order; once it passes a
-window's closing time, Spark emits the window's row in append mode and drops
-its state.  Late records still advance the clock (so the last windows are
-emitted once later records have arrived) but are filtered out before
-counting.  Redeliveries are removed with the clock in the de-duplication
-key, which lets Spark drop de-duplication state together with the window.
+"""Event-time windows that count every record that arrives by a fixed rule.
+
+A record belongs to the window of its event time.  It counts if its arrival time
+is at most ``lateness`` after the window ends.  That rule depends on the record
+alone, so the order in which files are delivered never matters.
+
+Records that count are stored as they come, each micro-batch in a folder of its
+own; a replayed batch replaces its folder.  A window is published once an arrival
+time past its closing time was seen, and all windows are if the caller says that
+the input is complete.  A record that is delivered after that still counts in its
+window the next time the windows are read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CLOCK = "window_close"
+from cooccur.streaming import core
 
 
 def _seconds(n: int):
     return F.expr(f"INTERVAL {int(n)} SECONDS")
 
 
-def closing_windows(
+def store_counted_records(
     stream: DataFrame,
     event_time: str,
     arrival_time: str,
-    keys: list[str],
+    output: str,
+    checkpoint: str,
     window_seconds: int = 3600,
     lateness_seconds: int = 7200,
-    tolerance_seconds: int = 3600,
-) -> DataFrame:
-    """Counted records, once per ``keys``, with ``window_start`` and the clock column.
+) -> None:
+    """Store all available records that count, with ``window_start`` and ``window_close``.
 
     Windows are aligned to whole multiples of ``window_seconds`` since the
     epoch (whole UTC hours by default).
     """
     window = F.window(event_time, f"{window_seconds} seconds")
-    close = window.end + _seconds(lateness_seconds)
-    delay = window_seconds + lateness_seconds + tolerance_seconds
-    return (
-        stream.withColumn("window_start", window.start)
-        .withColumn("_close", close)
-        .withColumn(CLOCK, F.greatest(F.col("_close"), F.col(arrival_time)))
-        .withWatermark(CLOCK, f"{delay} seconds")
-        .dropDuplicates([*keys, CLOCK])
-        .where(F.col(arrival_time) <= F.col("_close"))
-        .drop("_close")
-    )
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("window_start", window.start).withColumn(
+            "window_close", window.end + _seconds(lateness_seconds)
+        )
+        counted = dated.where(F.col(arrival_time) <= F.col("window_close"))
+        counted.write.mode("overwrite").parquet(f"{output}/records/batch={batch_id}")
+        clock = dated.agg(F.max(arrival_time).alias("clock"))
+        clock.write.mode("overwrite").parquet(f"{output}/clock/batch={batch_id}")
+
+    core.run_until_caught_up(stream.writeStream.foreachBatch(store), checkpoint)
+
+
+def published_records(
+    spark: SparkSession, output: str, keys: list[str], complete: bool = False
+) -> DataFrame:
+    """The records of all published windows, redeliveries counted once by ``keys``."""
+    records = spark.read.parquet(f"{output}/records").dropDuplicates(keys)
+    if complete:
+        return records
+    clock = spark.read.parquet(f"{output}/clock").agg(F.max("clock")).first()[0]
+    return records.where(F.col("window_close") <= F.lit(clock))

@@ -40,3 +40,19 @@ def test_reprocessing_a_day_replaces_its_counts(spark, base, scratch_dir):
     I.fold_day_pair_counts(raw.where(F.col("session_id") != dropped), store, [day])
     sets = I.distinct_basket_items(I.parse_sessions(raw.where(F.col("session_id") != dropped)))
     assert rows(stored_totals(spark, store).collect()) == rows(I.count_pairs(sets).collect())
+
+
+def test_a_day_without_pairs_any_more_counts_nothing(spark, base, scratch_dir):
+    raw = spark.read.parquet(f"{base}/sessions.parquet").select("session_id", "started_at", "items")
+    day, other = [r[0] for r in I.session_days(raw).select(I.DAY).distinct().orderBy(I.DAY).limit(2).collect()]
+    store = f"{scratch_dir}/pairs"
+    assert I.finished_days(spark, store) == []
+    I.fold_day_pair_counts(raw, store, [day])
+    assert I.finished_days(spark, store) == [day]
+    I.fold_day_pair_counts(raw, store, [other])
+    alone = rows(stored_totals(spark, store).collect())
+    I.fold_day_pair_counts(raw.limit(0), store, [day])
+    assert I.finished_days(spark, store) == [day, other]
+    assert rows(stored_totals(spark, store).collect()) != alone
+    I.fold_day_pair_counts(raw.limit(0), store, [other])
+    assert stored_totals(spark, store).isEmpty()

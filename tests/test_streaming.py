@@ -100,18 +100,28 @@ def test_ingest_sessions_stores_redeliveries_once(spark, base, scratch_dir):
     (jobs.hourly_friend_adds, "friend_events", stream_jobs.HOURLY_FRIEND_ADDS_SQL),
 ])
 def test_hourly_windows_match_batch_definition(spark, base, scratch_dir, job, table, sql):
-    # Files arrive in order of receipt; rows inside each file are shuffled.
-    raw = pd.read_parquet(f"{base}/{table}.parquet").sort_values("received_at")
+    # Files are delivered in reverse order of receipt; rows inside each file are shuffled.
+    raw = pd.read_parquet(f"{base}/{table}.parquet").sort_values("received_at", ascending=False)
     parts = [p.sample(frac=1.0, random_state=1) for p in split(raw, 5)]
     source = f"{scratch_dir}/{table}"
 
     def run():
-        return job(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=1)
+        return job(spark, source, f"{scratch_dir}/out", f"{scratch_dir}/ck", max_files_per_trigger=1, complete=True)
 
     got = run_in_two_rounds(raw, source, parts, run)
     assert_same(got, sql, base)
 
 
+def test_every_hour_is_published_once_it_is_closed(spark, scratch_dir):
+    rows = [(k, pd.Timestamp(f"2026-03-02 {k:02}:10"), pd.Timestamp(f"2026-03-02 {k:02}:20"), "ab000001") for k in range(10)]
+    made = pd.DataFrame(rows, columns=["session_id", "started_at", "received_at", "items"])
+    spark.createDataFrame(made).write.parquet(f"{scratch_dir}/in")
+    folders = (f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    # An hour closes two hours after its end; the last record arrived at 9:20.
+    assert jobs.hourly_item_views(spark, *folders).count() == 7
+    assert jobs.hourly_item_views(spark, *folders, complete=True).count() == 10
+
+
 def test_scores_for_users_match_full_scores(spark, base):
     edges = graph_jobs.friend_edges(spark, base)
     users = edges.select("user_id").distinct().orderBy("user_id").limit(40)
