@@ -23,11 +23,12 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cooccur.llm.batches import text_runs
+
 #: How byte-level tokenizers cut text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = np.iinfo(np.int64).max
 PAIR = 1 << 20
-SLICE_CHARS = 1 << 20
 ROWS = 1 << 14
 CACHED_PIECES = 400_000
 
@@ -208,18 +209,6 @@ def decode_ids(vocabulary: Vocabulary, ids: bytes) -> str:
     return b"".join(tokens).decode("utf-8", "replace")
 
 
-def slices(texts: pd.Series) -> Iterator[list[str]]:
-    """The texts in runs of about a million characters; null counts as empty."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text or "")
-        size += len(run[-1])
-        if size >= SLICE_CHARS:
-            yield run
-            run, size = [], 0
-    yield run
-
-
 def with_token_ids(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``documents`` with ``token_ids``, the packed ids of the whole ``text``.
 
@@ -232,7 +221,7 @@ def with_token_ids(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([ids for run in slices(texts) for ids in encode_texts(shared.value, run)], dtype=object)
+            yield pd.Series([ids for run in text_runs(texts) for ids in encode_texts(shared.value, run)], dtype=object)
 
     return documents.withColumn("token_ids", encode(F.col("text")))
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cooccur.llm.batches import text_runs
 from cooccur.llm.components import connected_components
 from cooccur.llm.shingles import FACTOR, mixed, placed_words, text_bytes, word_hashes
 from cooccur.session import store_table
@@ -44,18 +45,24 @@ def simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > words[:, None], axis=1).view(np.int64).ravel()
 
 
-def described_lines(text: str | None) -> np.ndarray:
-    """Number, hash of all words in order and SimHash of every line of enough words, as rows."""
-    data = text_bytes(text)
+def described_lines(texts: list[str]) -> np.ndarray:
+    """Text, number, hash of all words in order and SimHash of every line of enough words, as rows.
+
+    The texts are joined by line feeds and described together.
+    """
+    data = text_bytes("\n".join(texts))
     places, hashes = placed_words(data)
-    number = np.searchsorted(np.flatnonzero(data == 0x0A), places)
-    starts = np.flatnonzero(np.diff(number, prepend=-1))
+    line = np.searchsorted(np.flatnonzero(data == 0x0A), places)
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
     words = np.diff(np.append(starts, len(hashes)))
     if not len(starts):
-        return np.zeros((0, 3), np.int64)
+        return np.zeros((0, 4), np.int64)
     order = (np.arange(len(hashes)) - np.repeat(starts, words) + 1).astype(np.uint64)
     content = np.add.reduceat(mixed(hashes + order * FACTOR), starts).view(np.int64)
-    return np.stack([number[starts], content, simhashes(hashes, starts)], axis=1)[words >= LEAST_WORDS]
+    first = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
+    text = np.searchsorted(first, line[starts], side="right") - 1
+    rows = [text, line[starts] - first[text], content, simhashes(hashes, starts)]
+    return np.stack(rows, axis=1)[words >= LEAST_WORDS]
 
 
 def word_letters(line: str | None) -> str:
@@ -120,10 +127,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [described_lines(text) for text in batch["text"]]
-            if found:
-                rows = pd.DataFrame(np.concatenate(found), columns=["number", "line", "simhash"])
-                yield rows.assign(doc_id=np.repeat(batch["doc_id"].to_numpy(), list(map(len, found))))
+            done = 0
+            for texts in text_runs(batch["text"]):
+                rows = pd.DataFrame(described_lines(texts), columns=["text", "number", "line", "simhash"])
+                yield rows.assign(doc_id=batch["doc_id"].to_numpy()[done + rows.pop("text")])
+                done += len(texts)
 
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     schema = f"number int, line long, simhash long, doc_id {documents.schema['doc_id'].dataType.simpleString()}"
