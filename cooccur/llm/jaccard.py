@@ -185,7 +185,9 @@ def _links(
     """Pairs of ids that connect all linked documents among the gathered ones.
 
     Small gatherings share a block.  A gathering with more n-grams than a block may
-    hold is split, and each pair of its splits is a block of its own.
+    hold is split, and each pair of its splits is a block of its own.  Blocks are
+    stored before the texts join them, so that Spark knows their size and leaves the
+    texts where they are if few are gathered.
     """
     words, percent = similarity.words, similarity.percent
     gathered = candidates.select("node", "component").union(
@@ -218,7 +220,7 @@ def _links(
         return pd.DataFrame({"doc_id": ids, "linked": group})[ids != group]
 
     return (
-        texts.join(blocks, "doc_id")
+        texts.join(store_table(blocks, "blocks"), "doc_id")
         .groupBy("block", "row", "column")
         .applyInPandas(multiply, "doc_id long, linked long")
     )
