@@ -388,8 +388,7 @@ def recommend_from_edges(edges: DataFrame, n: int = 10, cell: int = DEFAULT_CELL
 
 def with_all_users(recs: DataFrame, users: DataFrame) -> DataFrame:
     """Add an empty recommendation list for every user in ``users`` without one."""
-    everyone = users.select("user_id").unionByName(recs.select("user_id")).distinct()
-    return everyone.join(recs, "user_id", "left").select(
+    return users.select("user_id").distinct().join(recs, "user_id", "full").select(
         "user_id",
         F.coalesce("recommendations", F.array().cast("array<bigint>")).alias("recommendations"),
     )
@@ -405,15 +404,17 @@ def mutual_friends_explained(
 ) -> DataFrame:
     """For each top-``n`` candidate, the sorted ids of the friends both share.
 
-    The shared friends are recovered by joining the ranked pairs (at most n
-    per user) back to the two-hop pairs, so only recommended pairs keep their
-    friend lists; each list is bounded by the pair's mutual count.
+    The ranked pairs (at most n per user) are joined with the lists that name the
+    user, and those that also name the candidate stay.  That work grows with the
+    listings, not with the pairs inside the lists.
     """
     ranked = top_n_candidates(stranger_pair_scores(edges, cell), n)
-    vias = co_listed_pairs(edges, cell)
+    naming = edges.select(F.col("user_id").alias("via"), F.col("friend_id").alias("user_id"))
+    also_naming = edges.select(F.col("user_id").alias("via"), F.col("friend_id").alias("candidate_id"))
     return (
         ranked.select("user_id", "candidate_id", "rank")
-        .join(vias, ["user_id", "candidate_id"])
+        .join(naming, "user_id")
+        .join(also_naming, ["via", "candidate_id"], "left_semi")
         .groupBy("user_id", "candidate_id", "rank")
         .agg(F.sort_array(F.collect_list("via")).alias("mutual_friends"))
     )

@@ -22,6 +22,7 @@ measured side is small and keeps a shuffle join otherwise.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -238,61 +239,77 @@ def count_itemsets(sets: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def frequent_itemsets_all_levels(
-    baskets: DataFrame, min_support: int, max_size: int | None = None
-) -> DataFrame:
-    """Frequent itemsets of every size as (itemset, size, support), level by level.
+def candidate_itemsets(frequent: DataFrame, k: int) -> DataFrame:
+    """The sets of ``k`` items all of whose subsets of ``k - 1`` items are in ``frequent``.
 
-    Level 1 counts occurrences (repeats included).  From level 2 on, each
-    level keeps the occurrences (session_id, itemset) of its frequent sets
-    and extends each by the basket's larger frequent items.  Only itemsets
-    that actually occur are ever formed, and an extension reaching the
-    threshold has all its subsets frequent, so counting the extensions is
-    exact without a separate candidate table.  Each level is checkpointed to
-    the shared folder, so the plan does not grow with the number of levels.
-    The search stops when a level is empty.
+    Returns (itemset, prefix, item) with ``itemset`` = ``prefix`` and ``item``, for
+    ``k`` of 3 or more.  Two frequent sets that differ in their last item only are
+    joined; the result stays if each of its other subsets is frequent too.
     """
-    s = check_support(min_support)
-    sets = distinct_basket_items(baskets)
-    singles = item_counts(baskets).where(F.col("occurrences") >= s).select(
-        F.array("item").alias("itemset"),
-        F.lit(1).alias("size"),
-        F.col("occurrences").alias("support"),
-    )
-    levels = [singles]
-    # Basket entries that can still be part of a frequent set of size >= 2.
-    frequent_singles = item_session_counts(sets).where(F.col("sessions") >= s)
-    entries = cut_lineage(
-        sets.select("session_id", F.explode("items").alias("item")).join(
-            frequent_singles.select("item"), "item", "left_semi"
+    known = frequent.select("itemset")
+    sides = known.select(F.slice("itemset", 1, k - 2).alias("start"), F.col("itemset").alias("prefix"))
+    other = known.select(F.slice("itemset", 1, k - 2).alias("start"), F.element_at("itemset", -1).alias("item"))
+    joined = sides.join(other, "start").where(F.col("item") > F.element_at("prefix", -1))
+    candidates = joined.select(F.concat("prefix", F.array("item")).alias("itemset"), "prefix", "item")
+    for left_out in range(1, k - 1):
+        subset = F.concat(F.slice("itemset", 1, left_out - 1), F.slice("itemset", left_out + 1, k - left_out))
+        candidates = candidates.withColumn("subset", subset).join(
+            known.withColumnRenamed("itemset", "subset"), "subset", "left_semi"
         )
+    return candidates.select("itemset", "prefix", "item")
+
+
+def counted_levels(sets: DataFrame, min_support: int, max_size: int | None = None) -> Iterator[DataFrame]:
+    """(itemset, size, support) of each level of the search, from pairs on, until none is frequent.
+
+    Pairs are listed if frequent; from triples on, all candidates are, near misses
+    and sets that no basket contains included.  A basket's occurrences of a frequent
+    set are extended only to candidates, and stored once per level in the shared
+    folder, so plans do not grow with the number of levels.
+    """
+    s = check_support(min_support)
+    itemset = F.array(*PAIR).alias("itemset")
+    sets = cut_lineage(restrict_baskets(sets, item_session_counts(sets).where(F.col("sessions") >= s)))
+    entries = sets.select("session_id", F.explode("items").alias("item"))
+    level = cut_lineage(
+        count_pairs(sets).where(F.col("sessions") >= s).select(itemset, F.lit(2).alias("size"), F.col("sessions").alias("support"))
     )
-    occurrences = entries.select("session_id", F.array("item").alias("itemset"))
-    k = 1
-    while max_size is None or k < max_size:
+    occurrences = basket_pairs(sets).select("session_id", itemset)
+    k = 2
+    while not level.isEmpty():
+        yield level
+        frequent = level.where(F.col("support") >= s)
         k += 1
-        extended = cut_lineage(
-            occurrences.join(entries, "session_id")
-            .where(F.col("item") > F.element_at("itemset", -1))
-            .select("session_id", F.concat("itemset", F.array("item")).alias("itemset"))
-        )
-        counted = cut_lineage(
-            extended.groupBy("itemset").agg(F.count(F.lit(1)).alias("support")).where(
-                F.col("support") >= s
-            )
+        if max_size is not None and k > max_size:
+            return
+        candidates = cut_lineage(candidate_itemsets(frequent, k))
+        extended = occurrences.withColumnRenamed("itemset", "prefix").join(candidates, "prefix")
+        occurrences = cut_lineage(
+            extended.join(entries, ["session_id", "item"], "left_semi").select("session_id", "itemset")
         )
-        if counted.isEmpty():
-            break
-        levels.append(
-            counted.select("itemset", F.lit(k).alias("size"), "support")
+        found = occurrences.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+        level = cut_lineage(
+            candidates.select("itemset", F.lit(k).alias("size"))
+            .join(found, "itemset", "left")
+            .withColumn("support", F.coalesce("support", F.lit(0).cast("bigint")))
         )
-        occurrences = extended.join(counted.select("itemset"), "itemset", "left_semi")
-    result = levels[0]
-    for level in levels[1:]:
-        result = result.unionByName(level)
-    return result.select(
-        "itemset", F.col("size").cast("int").alias("size"), F.col("support").cast("bigint")
+
+
+def frequent_itemsets_all_levels(
+    baskets: DataFrame, min_support: int, max_size: int | None = None
+) -> DataFrame:
+    """Frequent itemsets of every size as (itemset, size, support), level by level.
+
+    Level 1 counts occurrences (repeats included), larger ones count baskets.
+    """
+    s = check_support(min_support)
+    result = item_counts(baskets).select(
+        F.array("item").alias("itemset"), F.lit(1).alias("size"), F.col("occurrences").alias("support")
     )
+    if max_size is None or max_size > 1:
+        for level in counted_levels(distinct_basket_items(baskets), s, max_size):
+            result = result.unionByName(level)
+    return result.where(F.col("support") >= s)
 
 
 # --------------------------------------------------------------------------

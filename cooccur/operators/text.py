@@ -128,6 +128,40 @@ def word_count(
     return count_tokens(words, by)
 
 
+def word_count_delta(old: DataFrame, new: DataFrame, case_sensitive: bool = True) -> DataFrame:
+    """Words whose number of occurrences differs between two versions of a corpus.
+
+    Both versions are counted in one aggregation, so words are shuffled once.
+    """
+    versions = [
+        tokenize(clean_lines(lines, case_sensitive)).withColumn("is_new", F.lit(is_new))
+        for lines, is_new in ((old, False), (new, True))
+    ]
+    counts = versions[0].unionByName(versions[1]).groupBy("word").agg(
+        F.count_if(~F.col("is_new")).alias("old_occurrences"),
+        F.count_if("is_new").alias("new_occurrences"),
+    )
+    change = F.col("new_occurrences") - F.col("old_occurrences")
+    return counts.withColumn("change", change).where(F.col("change") != 0)
+
+
+def file_keywords(counts: DataFrame, files: int, n: int = 10) -> DataFrame:
+    """The ``n`` words of each file with the largest weight: occurrences * ln(files / files with it).
+
+    ``counts`` is (file, word, occurrences) and ``files`` the number of files in
+    the corpus.  Weights are rounded to six decimals before ranking; ties go to
+    the smaller word, and words without weight are left out.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.round(F.col("occurrences") * F.log(F.lit(float(files)) / F.col("files")), 6)
+    weighted = counts.join(spread, "word").withColumn("weight", weight).where(F.col("weight") > 0)
+    order = Window.partitionBy("file").orderBy(F.desc("weight"), F.asc("word"))
+    ranked = weighted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return ranked.select(
+        "file", "word", F.col("rank").cast("int").alias("rank"), "occurrences", "files", "weight"
+    )
+
+
 # --------------------------------------------------------------------------
 # Skip patterns
 

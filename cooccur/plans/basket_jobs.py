@@ -8,18 +8,23 @@ The ``*_SQL`` constants state the same results in DuckDB SQL over the raw
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.operators import itemsets as I
 from cooccur.operators import rules as R
 from cooccur.operators import sketches as S
+from cooccur.operators import visitors as V
 from cooccur.session import cut_lineage, fresh_dir
 from cooccur.sources.tables import SESSIONS, read_table
 
 SUPPORT = 100
 TOP_RULES = 15
 TOP_ITEMS = 5
+# Sessions before this moment are the past that rules are learnt from.
+PAST_ENDS = datetime(2026, 4, 13, tzinfo=timezone.utc)
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,6 +156,42 @@ def frequent_itemsets_all_levels(spark: SparkSession, base_dir: str) -> DataFram
     return I.frequent_itemsets_all_levels(_baskets(spark, base_dir), SUPPORT)
 
 
+def candidate_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every set of three or more items that the level-wise search counts, near misses included."""
+    sets = _sets(spark, base_dir)
+    result = spark.createDataFrame([], "itemset array<string>, size int, support bigint")
+    for level in I.counted_levels(sets, SUPPORT):
+        result = result.unionByName(level.where(F.col("size") > 2))
+    return result.withColumnRenamed("support", "sessions")
+
+
+def pair_rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the pair rules of the first six weeks do in the weeks after."""
+    raw = _raw(spark, base_dir)
+    past, later = (
+        I.parse_sessions(raw.where(when)) for when in (F.col("started_at") < PAST_ENDS, F.col("started_at") >= PAST_ENDS)
+    )
+    return R.backtest(_pair_rules(past, I.distinct_basket_items(past)), later)
+
+
+def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(session_id, visitor_id, started_at, items), one row per session."""
+    return _raw(spark, base_dir).dropDuplicates(["session_id"]).select(
+        "session_id", "visitor_id", "started_at", I.split_items(F.col("items")).alias("items")
+    )
+
+
+def later_view_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items that at least ``SUPPORT`` visitors viewed in a later session than another item."""
+    known = _visits(spark, base_dir).where(F.col("visitor_id").isNotNull())
+    return R.later_view_rules(known.select("visitor_id", "started_at", F.explode("items").alias("item")), SUPPORT)
+
+
+def automated_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitors who browse at more hours of the day than a person is awake."""
+    return V.automated_visitors(_visits(spark, base_dir))
+
+
 def association_rules_all_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-consequent rules from frequent itemsets of every size."""
     return R.rules_all_levels(I.frequent_itemsets_all_levels(_baskets(spark, base_dir), SUPPORT))
@@ -301,6 +342,39 @@ FROM scored
 QUALIFY rank <= {TOP_ITEMS}"""
 
 
+PAIR_RULE_BACKTEST_SQL = f"""WITH dated AS (
+    SELECT DISTINCT session_id, started_at < TIMESTAMP '2026-04-13' AS past,
+           list_filter(string_split(trim(items, {_WS}), ' '), lambda x: x <> '') AS items
+    FROM sessions
+), entries AS (SELECT session_id, past, unnest(items) AS item FROM dated
+), singles AS (
+    SELECT item, count(*) FILTER (past) AS before, count(*) FILTER (NOT past) AS later
+    FROM entries GROUP BY item
+), once AS (SELECT DISTINCT * FROM entries
+), pairs AS (
+    SELECT a.item AS antecedent, b.item AS consequent,
+           count(*) FILTER (a.past) AS before, count(*) FILTER (NOT a.past) AS later
+    FROM once a JOIN once b ON a.session_id = b.session_id AND a.item <> b.item
+    GROUP BY 1, 2
+)
+SELECT antecedent, consequent, p.before / s.before AS past_confidence, p.later AS later_sessions,
+       s.later AS later_occurrences, p.later / nullif(s.later, 0) AS later_confidence
+FROM pairs p JOIN singles s ON s.item = p.antecedent WHERE p.before >= {SUPPORT}"""
+
+LATER_VIEW_RULES_SQL = f"""WITH views AS (
+    SELECT visitor_id, item, min(started_at) AS first_seen, max(started_at) AS last_seen
+    FROM (SELECT visitor_id, started_at,
+                 unnest(list_filter(string_split(trim(items, {_WS}), ' '), lambda x: x <> '')) AS item
+          FROM sessions WHERE visitor_id IS NOT NULL)
+    GROUP BY 1, 2
+), visitors AS (SELECT item, count(*) AS n FROM views GROUP BY item HAVING count(*) >= {SUPPORT}
+), common AS (SELECT views.*, n FROM views JOIN visitors USING (item))
+SELECT a.item AS antecedent, b.item AS consequent, count(*) AS visitors,
+       count(*) / any_value(a.n) AS confidence
+FROM common a JOIN common b ON a.visitor_id = b.visitor_id AND a.item <> b.item AND a.first_seen < b.last_seen
+GROUP BY 1, 2 HAVING count(*) >= {SUPPORT}"""
+
+
 # --------------------------------------------------------------------------
 # Approximate summaries
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooccur.operators import graph
+from cooccur.operators import communities, graph
 from cooccur.session import cut_lineage, store_table
 from cooccur.sources.tables import ADJACENCY_LINES, read_table
 
@@ -113,6 +113,12 @@ def approx_recommend_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.recommend_by_score(graph.sampled_pair_scores(_stored_edges(spark, base_dir)), TOP_N)
 
 
+def friend_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The community of every user in the friend graph."""
+    parsed = _parsed(spark, base_dir)
+    return communities.friend_communities(graph.friend_counts(parsed), graph.friend_edges(parsed))
+
+
 def recommendation_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many users in each friend-count band get recommendations, and how many."""
     parsed = _parsed(spark, base_dir)

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cooccur.operators import sketches as S
 from cooccur.operators import text as T
 from cooccur.session import store_table
-from cooccur.sources.tables import CORPUS_LINES, SKIP_PATTERNS, read_table
+from cooccur.sources.tables import CORPUS_LINES, CORPUS_LINES_NEXT, SKIP_PATTERNS, read_table
 
 PATTERN_FILES = ["patterns/punctuation.txt", "patterns/legal.txt"]
 TOP_WORDS = 100
+KEYWORDS = 10
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,6 +91,21 @@ def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.top_words(word_count(spark, base_dir), TOP_WORDS)
 
 
+def word_count_delta(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Folded words that became more or less frequent in the next version of the corpus."""
+    new = read_table(spark, base_dir, CORPUS_LINES_NEXT)
+    return T.word_count_delta(_lines(spark, base_dir), new, case_sensitive=False)
+
+
+def file_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most characteristic words of each file, after folding and pattern removal."""
+    lines = _lines(spark, base_dir)
+    patterns = _patterns(spark, base_dir)
+    counts = T.word_count(lines, case_sensitive=False, patterns=patterns, by=("file",))
+    files = lines.select("file").distinct().count()
+    return T.file_keywords(store_table(counts, "file-word-counts"), files, KEYWORDS)
+
+
 # --------------------------------------------------------------------------
 # DuckDB SQL for the results that need neither case folding nor Java regex.
 

@@ -8,6 +8,7 @@ ADJACENCY_LINES = "adjacency_lines"
 FRIEND_EVENTS = "friend_events"
 SESSIONS = "sessions"
 CORPUS_LINES = "corpus_lines"
+CORPUS_LINES_NEXT = "corpus_lines_next"
 SKIP_PATTERNS = "skip_patterns"
 
 
