@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WAKING_HOURS = 19
+DAILY_VIEWS = 100
 
 
-def automated_visitors(sessions: DataFrame, waking_hours: int = WAKING_HOURS) -> DataFrame:
-    """Visitors who start sessions in more hours of the day than a person is awake.
+def automated_visitors(
+    sessions: DataFrame, waking_hours: int = WAKING_HOURS, daily_views: int = DAILY_VIEWS
+) -> DataFrame:
+    """Visitors who start sessions in more hours of the day than a person is awake, and view much.
 
     ``sessions`` is (session_id, visitor_id, started_at, items array), one row per
-    session.  All of a visitor's sessions count together, so people, who sleep at
-    roughly the same hours and have few sessions, stay below the limit.  The other columns
-    help to judge a case: its sessions, its busiest day, and how many different
-    items it views per entry, which is close to 1 for a crawler of the catalogue.
+    session.  The hours of all days count together; people who come back for months
+    may cover them too, but do not view ``daily_views`` items on any day.  The other
+    columns help to judge a case: its sessions, the views of its busiest day, and how
+    many different items it views per view, which is high for a crawler.
     """
     known = sessions.where(F.col("visitor_id").isNotNull())
     day = F.floor(F.unix_seconds("started_at") / 86400).alias("day")
@@ -27,11 +30,11 @@ def automated_visitors(sessions: DataFrame, waking_hours: int = WAKING_HOURS) ->
     )
     visitors = days.groupBy("visitor_id").agg(
         F.sum("sessions").alias("sessions"),
-        F.max("sessions").alias("busiest_day"),
+        F.max("entries").alias("busiest_day"),
         F.bit_count(F.bit_or("hours")).cast("int").alias("active_hours"),
         F.sum("entries").alias("entries"),
     )
-    flagged = visitors.where(F.col("active_hours") > waking_hours)
+    flagged = visitors.where((F.col("active_hours") > waking_hours) & (F.col("busiest_day") >= daily_views))
     items = (
         known.join(flagged.select("visitor_id"), "visitor_id", "left_semi")
         .select("visitor_id", F.explode("items").alias("item"))

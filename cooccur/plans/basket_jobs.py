@@ -188,7 +188,7 @@ def later_view_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def automated_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visitors who browse at more hours of the day than a person is awake."""
+    """Visitors who view very many items, at more hours of the day than a person is awake."""
     return V.automated_visitors(_visits(spark, base_dir))
 
 

@@ -110,7 +110,8 @@ def test_two_cliques_are_two_communities(spark):
 
 def test_only_visitors_without_sleep_look_automated(spark):
     rows = [(n, 1, hours(25 * n), ["a", f"i{n}"]) for n in range(24)]  # every hour of the day once
-    rows += [(100 + n, 2, hours(24 * n + n % 12), ["a"]) for n in range(200)]
+    rows += [(100 + n, 2, hours(24 * n + n % 12), ["a", "b"]) for n in range(200)]
+    rows += [(300 + n, 3, hours(25 * n), ["a"]) for n in range(24)]  # as sleepless as 1, but views little
     rows += [(400 + n, None, hours(n), ["a"]) for n in range(48)]
     table = spark.createDataFrame(rows, "session_id long, visitor_id long, started_at timestamp, items array<string>")
-    assert [tuple(r) for r in visitors.automated_visitors(table).collect()] == [(1, 24, 1, 24, 25 / 48)]
+    assert [tuple(r) for r in visitors.automated_visitors(table, daily_views=2).collect()] == [(1, 24, 2, 24, 25 / 48)]
