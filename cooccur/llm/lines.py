@@ -1,120 +1,271 @@
 """Removal of lines that repeat across documents, exactly or nearly.
 
-Lines are normalised to lower-case words.  Equal ones form a class.  The others are
-compared by a 64-bit SimHash of their words: its five blocks of bits are such that
-two hashes that differ in at most three bits agree in at least two blocks.  Lines
-that agree in two blocks and differ in few bits are checked by the edit distance of
-their words.  Of
-every connected group of lines, the first occurrence stays, by document and line.
+Lines are compared as lower-case words.  Equal ones form a class.  Two
+classes are near copies if one turns into the other by changing, adding or dropping
+at most one word in ten of the longer line.  So few edits leave a run of words
+untouched, and both lines pick the same five words of it as a key.  Lines with a
+common key that may be near copies are gathered, and gathered lines are compared by
+the edit distance of their words.  Of every connected group of lines, the first
+occurrence stays, by document and line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cooccur.llm.batches import text_runs
 from cooccur.llm.components import connected_components
-from cooccur.llm.shingles import FACTOR, mixed, placed_words, text_bytes, word_hashes
+from cooccur.llm.shingles import FACTOR, mixed, placed_words, text_bytes
 from cooccur.session import store_table
 
 LEAST_WORDS = 5
-DIFFERENT_BITS = 3
-EDITED_SHARE = 0.1
-BLOCK_BITS = (13, 13, 13, 13, 12)
-BIN_ROWS = 200_000
+WORDS_PER_EDIT = 10
+KEY_WORDS = 5
+BIN_WORDS = 500_000
+BLOCK_WORDS = 500_000
 SHORT_RUN = 16
+COMPARED_ROWS = 128
+WIDE_SKETCH = 64
+KEYED = np.dtype([("key", "<u4"), ("words", "<u4"), ("line", "<i8"), ("sketch", "<u8")])
 
 
-def simhashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For the words from each start to the next, the bits that more than half of them have set.
+def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the first word of every line that has any, and that line's number.
 
-    Eight counters of one byte are added as one number, so runs of words are cut
-    before a counter could overflow.
-    """
-    cuts = np.union1d(starts, np.arange(0, len(hashes), 255))
-    words = np.diff(np.append(starts, len(hashes)))
-    bits = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8)
-    votes = np.add.reduceat(bits, cuts, axis=0).view(np.uint8)
-    votes = np.add.reduceat(votes, np.searchsorted(cuts, starts), axis=0, dtype=np.int32)
-    return np.packbits(2 * votes > words[:, None], axis=1).view(np.int64).ravel()
-
-
-def described_lines(texts: list[str]) -> np.ndarray:
-    """Text, number, hash of all words in order and SimHash of every line of enough words, as rows.
-
-    The texts are joined by line feeds and described together.
+    The texts are joined by line feeds and their lines counted through.
     """
     data = text_bytes("\n".join(texts))
     places, hashes = placed_words(data)
     line = np.searchsorted(np.flatnonzero(data == 0x0A), places)
     starts = np.flatnonzero(np.diff(line, prepend=-1))
+    return hashes, starts, line[starts]
+
+
+def line_contents(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of all words in order, and the number of words, of every line."""
     words = np.diff(np.append(starts, len(hashes)))
     if not len(starts):
-        return np.zeros((0, 4), np.int64)
+        return np.zeros(0, np.int64), words[:0]
     order = (np.arange(len(hashes)) - np.repeat(starts, words) + 1).astype(np.uint64)
-    content = np.add.reduceat(mixed(hashes + order * FACTOR), starts).view(np.int64)
-    first = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
-    text = np.searchsorted(first, line[starts], side="right") - 1
-    rows = [text, line[starts] - first[text], content, simhashes(hashes, starts)]
-    return np.stack(rows, axis=1)[words >= LEAST_WORDS]
+    return np.add.reduceat(mixed(hashes + order * FACTOR), starts).view(np.int64), words
 
 
-def word_letters(line: str | None) -> str:
-    """The line with one letter for every word, so that a text distance counts words."""
-    letters = word_hashes(line) % np.uint64(0xD000) + np.uint64(0x100)
-    return letters.astype("<u2").tobytes().decode("utf-16-le")
+def described_lines(texts: list[str]) -> np.ndarray:
+    """Text, number, hash of all words in order and number of words of every line of enough words, as rows."""
+    hashes, starts, line = line_words(texts)
+    content, words = line_contents(hashes, starts)
+    first = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
+    text = np.searchsorted(first, line, side="right") - 1
+    return np.stack([text, line - first[text], content, words], axis=1)[words >= LEAST_WORDS]
 
 
-def block_keys(simhash_col: str) -> Column:
-    """A key for every pair of blocks, with the bits of both."""
-    offsets = np.cumsum((0, *BLOCK_BITS))
-    block = lambda k: F.shiftrightunsigned(simhash_col, int(offsets[k])).bitwiseAND((1 << BLOCK_BITS[k]) - 1)
-    pairs = combinations(range(len(BLOCK_BITS)), 2)
-    return F.array(
-        *[F.lit(n << 26) + F.shiftleft(block(a), 13) + block(b) for n, (a, b) in enumerate(pairs)]
-    )
+def untouched_words(words: np.ndarray) -> np.ndarray:
+    """The length of a run of words that a line shares with each of its near copies.
 
+    With ``k`` edits in ``10 k`` words or more, ``9 k`` words or more stay, in ``k + 1``
+    runs at most, so that one run has at least ``9 k / (k + 1)``.
+    """
+    unedited = WORDS_PER_EDIT - 1
+    return unedited - unedited // (np.maximum(words // WORDS_PER_EDIT, 1) + 1)
 
-def close_lines(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that connect all rows with one key whose hashes differ in few bits.
 
-    ``keys`` is ascending.  Short runs of a key are compared pair by pair.  In a long
-    run, groups grow row by row among the rows that no group holds yet, which gives
-    one pair per row however many are alike.
+def line_keys(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all lines, of which near copies have one in common, and the line of each key.
+
+    A key stands for ``KEY_WORDS`` words in a row.  Of every run of words as long as
+    near copies share, the smallest key is taken.  A longer line may take it from a
+    longer run, but then it is the smallest of the shorter runs around it, too.
+    """
+    span = np.repeat(untouched_words(words), words)
+    keys = np.zeros(len(hashes), np.uint64)
+    for k in range(min(KEY_WORDS, len(keys))):
+        keys[: len(keys) - k] = keys[: len(keys) - k] * FACTOR + hashes[k:]
+    keys = mixed(keys)
+    lowest = keys.copy()
+    for k in range(1, WORDS_PER_EDIT - KEY_WORDS):
+        np.minimum(lowest[:-k], keys[k:], out=lowest[:-k], where=span[:-k] >= KEY_WORDS + k)
+    owner = np.repeat(np.arange(len(starts)), words)
+    place = np.arange(len(hashes)) - np.repeat(starts, words)
+    taken = place + span <= np.repeat(words, words)
+    taken[1:] &= (lowest[1:] != lowest[:-1]) | (place[1:] == 0)
+    return lowest[taken], owner[taken]
+
+
+def sketches(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64 bits a line, each telling if an odd number of words fall on it; an edit flips two at most."""
+    return np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), starts)
+
+
+def told_apart(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes that differ also between the first, second and later occurrences of a word in a line.
+
+    Without that, lines that repeat a few words would have nearly empty sketches.
     """
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    length = np.diff(np.append(starts, len(keys)))
+    owner = np.repeat(np.arange(len(starts)), words)
+    order = np.lexsort((hashes, owner))
+    first = np.ones(len(order), bool)
+    first[1:] = (np.diff(hashes[order]) != 0) | (np.diff(owner[order]) != 0)
+    place = np.arange(len(order))
+    occurrence = place - np.maximum.accumulate(np.where(first, place, 0))
+    told = np.empty_like(hashes)
+    told[order] = mixed(hashes[order] + occurrence.astype(np.uint64) * FACTOR)
+    return told
+
+
+def keyed_lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The full keys of all different lines, and a row of ``KEYED`` for each."""
+    hashes, starts, _ = line_words(texts)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(0, KEYED)
+    content, words = line_contents(hashes, starts)
+    keys, owner = line_keys(hashes, starts, words)
+    once = np.zeros(len(starts), bool)
+    once[np.unique(content, return_index=True)[1]] = True
+    keys, owner = keys[once[owner]], owner[once[owner]]
+    rows = np.empty(len(keys), KEYED)
+    rows["key"], rows["words"], rows["line"] = keys >> np.uint64(32), words[owner], content[owner]
+    rows["sketch"] = sketches(hashes, starts)[owner]
+    return keys, rows
+
+
+def may_be_near(
+    words: np.ndarray, sketch: np.ndarray, other_words: np.ndarray, other_sketch: np.ndarray
+) -> np.ndarray:
+    """Whether the numbers of words and the sketches of lines allow them to be near copies."""
+    edits = np.maximum(words, other_words) // WORDS_PER_EDIT
+    flipped = np.bitwise_count(sketch ^ other_sketch)
+    return (flipped <= 2 * edits) & (np.abs(words - other_words) <= edits)
+
+
+def with_company(words: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """The rows that may be near copies of another row; ``words`` is ascending."""
+    kept = []
+    for start in range(0, len(words), COMPARED_ROWS):
+        own = slice(start, start + COMPARED_ROWS)
+        low = np.searchsorted(words, words[own][0] * (WORDS_PER_EDIT - 1) // WORDS_PER_EDIT)
+        high = np.searchsorted(words, words[own][-1] * WORDS_PER_EDIT // (WORDS_PER_EDIT - 1), "right")
+        near = may_be_near(words[own, None], sketch[own, None], words[low:high], sketch[low:high])
+        kept.append(start + np.flatnonzero(np.count_nonzero(near, axis=1) > 1))
+    return np.concatenate(kept)
+
+
+def gathered_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of lines that connect all those with a common key that may be near copies.
+
+    Few lines with one key are compared pair by pair.  Among many, groups grow line by
+    line, which gives one pair a line however many are alike.
+    """
+    rows = rows[np.argsort(rows["key"])]
+    same = rows["key"][1:] == rows["key"][:-1]
+    rows = rows[np.append(same, False) | np.append(False, same)] if len(rows) else rows
+    rows = rows[np.lexsort((rows["line"], rows["words"], rows["key"]))]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows["key"][1:] != rows["key"][:-1]) | (rows["line"][1:] != rows["line"][:-1])
+    rows = rows[new]
+    key, line, sketch = (np.ascontiguousarray(rows[name]) for name in ("key", "line", "sketch"))
+    words = rows["words"].astype(np.int32)
+    starts = np.flatnonzero(np.diff(key.astype(np.int64), prepend=-1))
+    length = np.diff(np.append(starts, len(rows)))
     short = np.flatnonzero(np.repeat(length <= SHORT_RUN, length))
-    left, right = [], []
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for step in range(1, SHORT_RUN):
-        pair = short[: len(short) - step], short[step:]
-        same = keys[pair[0]] == keys[pair[1]]
-        if not same.any():
+        a, b = short[:-step], short[step:]
+        together = key[a] == key[b]
+        if not together.any():
             break
-        a, b = pair[0][same], pair[1][same]
-        near = np.bitwise_count(hashes[a] ^ hashes[b]) <= DIFFERENT_BITS
-        left.append(a[near])
-        right.append(b[near])
+        a, b = a[together], b[together]
+        near = may_be_near(words[a], sketch[a], words[b], sketch[b])
+        left.append(line[a[near]])
+        right.append(line[b[near]])
     for start, size in zip(starts[length > SHORT_RUN], length[length > SHORT_RUN], strict=True):
-        free = np.arange(start, start + size)
+        free = start + with_company(words[start : start + size], sketch[start : start + size])
+        waiting: list[int] = []
+        while len(free):
+            if not waiting:
+                waiting, free = [int(free[0])], free[1:]
+            row = waiting.pop()
+            near = may_be_near(words[free], sketch[free], words[row], sketch[row])
+            if near.any():
+                found, free = free[near], free[~near]
+                left.append(np.full(len(found), line[row]))
+                right.append(line[found])
+                waiting += found.tolist()
+    return np.concatenate(left), np.concatenate(right)
+
+
+def word_edits(one: list[int], two: list[int]) -> int:
+    """The edit distance of two lists of words.
+
+    A column of the distance table is held as the bits of two numbers: where it rises
+    by one from the row above, and where it falls.
+    """
+    places: dict[int, int] = {}
+    for k, word in enumerate(one):
+        places[word] = places.get(word, 0) | 1 << k
+    every, last = (1 << len(one)) - 1, 1 << len(one) >> 1
+    rises, falls, distance = every, 0, len(one)
+    for word in two:
+        same = places.get(word, 0)
+        level = (((same & rises) + rises) ^ rises) | same | falls
+        more, less = falls | ~(level | rises), rises & level
+        distance += bool(more & last) - bool(less & last)
+        more = more << 1 | 1
+        rises = (less << 1 | ~(level | more)) & every
+        falls = more & level & every
+    return distance
+
+
+def near_copies(one: np.ndarray, two: np.ndarray) -> bool:
+    """Whether two lines of hashed words differ in at most one word in ten of the longer one."""
+    edits = max(len(one), len(two)) // WORDS_PER_EDIT
+    if len(one) == len(two) and np.count_nonzero(one != two) <= edits:
+        return True
+    return word_edits(one.tolist(), two.tolist()) <= edits
+
+
+def linked_lines(texts: list[str], gathering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different lines that connect all near copies of each gathering.
+
+    Groups grow line by line.  A line leaves the free ones only when its edit distance
+    from a line of the group has been found small enough.
+    """
+    hashes, starts, _ = line_words(texts)
+    line, words = line_contents(hashes, starts)
+    ends = starts + words
+    told = told_apart(hashes, starts, words)
+    sketch = sketches(told, starts)
+    # Long lines, whose 64 bits are all in use, are also told apart by wider sketches.
+    cell = (told >> np.uint64(40) & np.uint64(WIDE_SKETCH - 1)).astype(np.int64)
+    wide = np.zeros(len(starts) * WIDE_SKETCH, np.uint64)
+    own_cell = np.repeat(np.arange(len(starts)) * WIDE_SKETCH, words) + cell
+    np.bitwise_xor.at(wide, own_cell, np.uint64(1) << (told >> np.uint64(34) & np.uint64(63)))
+    wide = wide.reshape(-1, WIDE_SKETCH)
+    wider = (np.bitwise_xor.reduce(wide.reshape(len(starts), -1, 8), axis=1), wide)
+    order = np.argsort(gathering, kind="stable")
+    left, right = [], []
+    for free in np.split(order, np.flatnonzero(np.diff(gathering[order])) + 1):
         waiting: list[int] = []
         while len(free):
             if not waiting:
                 waiting, free = [int(free[0])], free[1:]
             row = waiting.pop()
-            near = np.bitwise_count(hashes[free] ^ hashes[row]) <= DIFFERENT_BITS
-            found, free = free[near], free[~near]
-            left.append(np.full(len(found), row))
-            right.append(found)
-            waiting += found.tolist()
-    none = np.zeros(0, int)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+            near = np.flatnonzero(may_be_near(words[free], sketch[free], words[row], sketch[row]))
+            for bits_of in wider:
+                flipped = np.bitwise_count(bits_of[free[near]] ^ bits_of[row]).sum(axis=1, dtype=np.int64)
+                near = near[flipped <= 2 * (np.maximum(words[free[near]], words[row]) // WORDS_PER_EDIT)]
+            own = hashes[starts[row] : ends[row]]
+            near = [k for k in near if near_copies(own, hashes[starts[free[k]] : ends[free[k]]])]
+            if near:
+                found, free = free[near].tolist(), np.delete(free, near)
+                left += [row] * len(found)
+                right += found
+                waiting += found
+    return line[np.array(left, np.int64)], line[np.array(right, np.int64)]
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -123,21 +274,23 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     Documents that keep all lines are left out, as are those with a null ``doc_id``.
     Lines count from 0 and end at a line feed; those of fewer than ``LEAST_WORDS``
     words are never repeats.
+    Words end at white space.  So lines of fewer than nine words, and those of scripts
+    that put no spaces between words, repeat only lines with the same words.
     """
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             done = 0
             for texts in text_runs(batch["text"]):
-                rows = pd.DataFrame(described_lines(texts), columns=["text", "number", "line", "simhash"])
+                rows = pd.DataFrame(described_lines(texts), columns=["text", "number", "line", "words"])
                 yield rows.assign(doc_id=batch["doc_id"].to_numpy()[done + rows.pop("text")])
                 done += len(texts)
 
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    schema = f"number int, line long, simhash long, doc_id {documents.schema['doc_id'].dataType.simpleString()}"
+    schema = f"number int, line long, words int, doc_id {documents.schema['doc_id'].dataType.simpleString()}"
     lines = store_table(texts.mapInPandas(describe, schema), "lines")
     first = F.min(F.struct("doc_id", "number")).alias("first")
-    classes = lines.groupBy("line").agg(first, F.first("simhash").alias("simhash"), F.count("*").alias("n"))
+    classes = lines.groupBy("line").agg(first, F.first("words").alias("words"), F.count("*").alias("n"))
     classes = store_table(classes, "line-classes")
     groups = connected_components(_edited_copies(texts, classes))
     grouped = classes.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
@@ -153,44 +306,69 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def _gatherings(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of lines that common keys connect with possible near copies.
+
+    Keys are dealt to bins, and each run of texts sends a bin all of its keys in one row.
+    """
+    bins = 1 + (classes.agg(F.sum("words")).first()[0] or 0) // BIN_WORDS
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for run in text_runs(batch["text"]):
+                keys, rows = keyed_lines(run)
+                number = (keys % np.uint64(bins)).astype(np.int64)
+                order = np.argsort(number, kind="stable")
+                used, first = np.unique(number[order], return_index=True)
+                parts = np.split(rows[order], first[1:]) if len(used) else []
+                yield pd.DataFrame({"bin": used, "keyed": [part.tobytes() for part in parts]})
+
+    def gather(dealt: pd.DataFrame) -> pd.DataFrame:
+        left, right = gathered_lines(np.frombuffer(b"".join(dealt["keyed"]), KEYED))
+        return pd.DataFrame({"left": np.minimum(left, right), "right": np.maximum(left, right)}).drop_duplicates()
+
+    dealt = texts.select("text").mapInPandas(deal, "bin long, keyed binary")
+    return connected_components(dealt.groupBy("bin").applyInPandas(gather, "left long, right long"))
+
+
 def _edited_copies(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of different lines with similar hashes and a small edit distance.
+    """Pairs of lines that connect all near copies.
 
-    Rows are dealt to bins by key.  A bin with more than its share, as when many
-    lines vary one template, is split, and each pair of its splits is a group.
+    Small gatherings share a block.  One with more words than a block may hold is
+    split, and each pair of its splits is a block of its own.
     """
-    keyed = classes.select("line", "simhash", F.explode(block_keys("simhash")).alias("key"))
-    bins = 1 + len(BLOCK_BITS) * (len(BLOCK_BITS) - 1) // 2 * classes.count() // BIN_ROWS
-    keyed = keyed.withColumn("bin", F.pmod(F.xxhash64("key"), F.lit(bins)))
-    loads = keyed.groupBy("bin").agg(F.ceil(F.count("*") / (4 * BIN_ROWS)).cast("int").alias("splits"))
-    cells = (
-        keyed.join(loads, "bin")
-        .withColumn("split", F.pmod(F.xxhash64("line"), F.col("splits")).cast("int"))
+    gathered = _gatherings(texts, classes)
+    gathered = gathered.union(gathered.select("component", "component").distinct())
+    sized = store_table(gathered.join(classes.withColumnRenamed("line", "node"), "node"), "gathered-lines")
+    weights = sized.groupBy("component").agg(F.ceil(F.sum("words") / BLOCK_WORDS).cast("int").alias("splits"))
+    total = sized.agg(F.sum("words")).first()[0] or 0
+    blocks = (
+        sized.join(weights, "component")
+        .withColumn("split", F.pmod(F.xxhash64("node"), F.col("splits")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
         .filter((F.col("other") != F.col("split")) | (F.col("splits") == 1))
-        .select("bin", F.least("split", "other").alias("row"), F.greatest("split", "other").alias("column"), "key", "line", "simhash")
+        .select(
+            "first.*",
+            "component",
+            F.when(F.col("splits") == 1, F.pmod(F.xxhash64("component"), F.lit(1 + 8 * total // BLOCK_WORDS)))
+            .otherwise(F.col("component"))
+            .alias("block"),
+            F.least("split", "other").alias("row"),
+            F.greatest("split", "other").alias("column"),
+        )
     )
 
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("key")
-        a, b = close_lines(cell["key"].to_numpy(), cell["simhash"].to_numpy())
-        line = cell["line"].to_numpy()
-        pairs = pd.DataFrame({"left": np.minimum(line[a], line[b]), "right": np.maximum(line[a], line[b])})
-        return pairs.drop_duplicates()
-
-    pairs = cells.groupBy("bin", "row", "column").applyInPandas(compare, "left long, right long").distinct()
-    pairs = store_table(pairs, "similar-lines")
-    wanted = pairs.select(F.explode(F.array("left", "right")).alias("line")).distinct()
-    places = wanted.join(classes.select("line", "first.*"), "line")
-    letters = F.pandas_udf(lambda lines: lines.map(word_letters), "string")
-    line = F.element_at(F.split("text", "\n"), F.col("number") + 1)
-    words = store_table(texts.join(places, "doc_id").select("line", letters(line).alias("words")), "line-words")
-    limit = f"cast(greatest(length(a.words), length(b.words)) * {EDITED_SHARE} as int)"
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        left, right = linked_lines(block["text"].tolist(), block["component"].to_numpy())
+        return pd.DataFrame({"left": left, "right": right})
+
+    places = store_table(blocks, "line-blocks")
     return (
-        pairs.join(words.alias("a"), F.col("left") == F.col("a.line"))
-        .join(words.alias("b"), F.col("right") == F.col("b.line"))
-        .filter(F.expr(f"levenshtein(a.words, b.words, {limit}) >= 0"))
-        .select("left", "right")
+        texts.join(places, "doc_id")
+        .withColumn("text", F.get(F.split("text", "\n"), F.col("number")))
+        .filter(F.col("text").rlike(r"[^ \t-\r]"))
+        .groupBy("block", "row", "column")
+        .applyInPandas(link, "left long, right long")
     )
 
 

@@ -81,3 +81,46 @@ def test_first_of_equal_and_edited_lines_stays(spark):
         4: "short line",
         7: "",
     }
+
+
+def word_distance(one, two):
+    row = list(range(len(two) + 1))
+    for i, a in enumerate(one, 1):
+        last, row = row, [i]
+        for j, b in enumerate(two, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (a != b)))
+    return row[-1]
+
+
+def kept_lines(lines):
+    """By brute force: the first line of every group that edits of a word in ten connect."""
+    words = [line.split() for line in lines]
+    group = list(range(len(lines)))
+    for b, two in enumerate(words):
+        for a, one in enumerate(words[:b]):
+            edits = max(len(one), len(two)) // 10
+            if group[a] != group[b] and abs(len(one) - len(two)) <= edits and word_distance(one, two) <= edits:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    return {k for k, g in enumerate(group) if k == g}
+
+
+def found_lines(spark, lines):
+    documents = spark.createDataFrame([(k, line, "") for k, line in enumerate(lines)], SCHEMA)
+    return {r["doc_id"] for r in without_repeated_lines(documents).collect() if r["text"]}
+
+
+def test_all_edited_lines_are_found(spark):
+    rng = random.Random(5)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    lines = []
+    for _ in range(60):
+        words = [word() for _ in range(rng.randint(9, 60))]
+        lines.append(" ".join(words))
+        for edits in (1, len(words) // 10, len(words) // 10 + 1):
+            copy = list(words)
+            for _ in range(edits):
+                place = rng.randrange(len(copy))
+                copy[place : place + rng.randrange(2)] = [word()] * rng.randrange(2)
+            lines.append(" ".join(copy))
+    assert found_lines(spark, lines) == kept_lines(lines)
