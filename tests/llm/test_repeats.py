@@ -124,3 +124,14 @@ def test_all_edited_lines_are_found(spark):
                 copy[place : place + rng.randrange(2)] = [word()] * rng.randrange(2)
             lines.append(" ".join(copy))
     assert found_lines(spark, lines) == kept_lines(lines)
+
+
+def test_many_rows_of_one_template(spark):
+    rng = random.Random(6)
+    lines = []
+    for _ in range(60):
+        cells = [f"c{rng.randrange(10**6)}" for _ in range(5)]
+        lines.append("| of the table named here | " + " | ".join(cells) + " |")
+        cells[rng.randrange(5)] = "other"
+        lines.append("| of the table named here | " + " | ".join(cells) + " |")
+    assert found_lines(spark, lines) == kept_lines(lines) == set(range(0, 120, 2))
