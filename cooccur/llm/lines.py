@@ -1,6 +1,6 @@
 """Removal of lines that repeat across documents, exactly or nearly.
 
-Lines are compared as lower-case words.  Equal ones form a class.  Two
+Lines are compared as lower-case words.  Equal ones form a class, however short.  Two
 classes are near copies if one turns into the other by changing, adding or dropping
 at most one word in ten of the longer line.  So few edits leave a run of words
 untouched, and both lines pick the same five words of it as a key.  Lines with a
@@ -23,7 +23,6 @@ from cooccur.llm.components import connected_components
 from cooccur.llm.shingles import FACTOR, mixed, placed_words, text_bytes
 from cooccur.session import store_table
 
-LEAST_WORDS = 5
 WORDS_PER_EDIT = 10
 KEY_WORDS = 5
 BIN_WORDS = 500_000
@@ -56,12 +55,12 @@ def line_contents(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
 
 
 def described_lines(texts: list[str]) -> np.ndarray:
-    """Text, number, hash of all words in order and number of words of every line of enough words, as rows."""
+    """Text, number, hash of all words in order and number of words of every line with words, as rows."""
     hashes, starts, line = line_words(texts)
     content, words = line_contents(hashes, starts)
     first = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
     text = np.searchsorted(first, line, side="right") - 1
-    return np.stack([text, line - first[text], content, words], axis=1)[words >= LEAST_WORDS]
+    return np.stack([text, line - first[text], content, words], axis=1)
 
 
 def untouched_words(words: np.ndarray) -> np.ndarray:
@@ -272,8 +271,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``removed``, the numbers of its lines that an earlier occurrence repeats.
 
     Documents that keep all lines are left out, as are those with a null ``doc_id``.
-    Lines count from 0 and end at a line feed; those of fewer than ``LEAST_WORDS``
-    words are never repeats.
+    Lines count from 0 and end at a line feed; those without words are never repeats.
     Words end at white space.  So lines of fewer than nine words, and those of scripts
     that put no spaces between words, repeat only lines with the same words.
     """

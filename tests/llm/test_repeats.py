@@ -77,8 +77,8 @@ def test_first_of_equal_and_edited_lines_stays(spark):
     assert found.columns == ["doc_id", "text", "n_shingles"]
     texts = {r["doc_id"]: r["text"] for r in found.collect()}
     assert texts == {k: t for k, t, _ in rows} | {
-        2: "short line\nall of this is new here",
-        4: "short line",
+        2: "all of this is new here",
+        4: "",
         7: "",
     }
 
@@ -135,3 +135,8 @@ def test_many_rows_of_one_template(spark):
         cells[rng.randrange(5)] = "other"
         lines.append("| of the table named here | " + " | ".join(cells) + " |")
     assert found_lines(spark, lines) == kept_lines(lines) == set(range(0, 120, 2))
+
+
+def test_short_lines_and_lines_without_spaces(spark):
+    lines = ["All rights reserved.", "all  rights reserved.", "all rights", "一行没有空格的文字", "一行没有空格的文字", "}"]
+    assert found_lines(spark, lines) == {0, 2, 3, 5}
