@@ -62,8 +62,8 @@ def parts_of(band: int, percent: int) -> tuple[int, int]:
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One key for the contents of every hash part of a set, in each band it is compared in.
 
-    A set is compared in its own band, and in the next one if it is large enough to
-    be linked with a set from there.  Parts of few n-grams match by chance, so the
+    A set is compared in its own band, and in every higher one if it is large enough
+    to be linked with a set from there.  Parts of few n-grams match by chance, so the
     smallest ones are left out, as many as there are spare parts.  Of the equal parts
     of two linked sets, the largest comes after more others than that in both, so it
     is always kept.
@@ -72,7 +72,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     own = band_of(len(shingles))
     keys = []
-    for band in (own, own + 1):
+    bands = [own, own + 1]
+    while 100 * len(shingles) >= percent * np.ceil(BAND ** (bands[-1] + 1) - 1e-9):
+        bands.append(bands[-1] + 1)
+    for band in bands:
         parts, spare = parts_of(band, percent)
         if not parts or (band > own and 100 * len(shingles) < percent * np.floor(BAND**band)):
             continue

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from cooccur.llm.jaccard import Similarity, similar_documents
+import numpy as np
+
+from cooccur.llm.jaccard import Similarity, part_keys, similar_documents
 from cooccur.llm.lines import without_repeated_lines
 
 SCHEMA = "doc_id long, text string, n_shingles string"
@@ -51,6 +53,12 @@ def test_components_match_brute_force(spark):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == groups(texts, words, percent)
 
 
+def test_linked_sets_of_distant_sizes_share_a_key():
+    large = np.random.default_rng(1).integers(0, 2**64, 150, dtype=np.uint64)
+    small, large = np.sort(large[:110]), np.sort(large)
+    assert np.intersect1d(part_keys(small, 70), part_keys(large, 70)).size
+
+
 def test_null_ids_and_empty_tables(spark):
     documents = spark.createDataFrame([(None, "a b c d e f", ""), (2, "a b c d e f", ""), (2, "a b c d e f", "")], SCHEMA)
     found = similar_documents(documents).collect()
