@@ -14,6 +14,7 @@ from cooccur.llm.mixing import with_copies
 from cooccur.llm.pages import with_main_text
 from cooccur.llm.permutations import nearest_neighbours, permutation_index
 from cooccur.llm.quality import fit_quality, with_quality
+from cooccur.llm.sharding import with_shards
 from cooccur.llm.toxicity import fit_toxicity, with_toxicity
 from cooccur.llm.vectors import finite
 from cooccur.session import store_table
@@ -112,3 +113,17 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document after all but the first of its lines' occurrences in the corpus are gone."""
     return without_repeated_lines(_table(spark, sf_dir, "documents")).select("doc_id", "text")
+
+
+def shard_places(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's shard and slot in a shuffle over 16 shards, with its size and checksum."""
+    text = F.coalesce("text", F.lit(""))
+    return with_shards(_table(spark, sf_dir, "documents"), shards=16).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
