@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cooccur.llm.bpe import decoded, default_tokenizer_path, load_vocabulary, with_token_ids
+from cooccur.llm.divergence import source_divergences
 from cooccur.llm.inner_products import largest_products, scaled_integers
 from cooccur.llm.jaccard import Similarity, similar_documents
 from cooccur.llm.language import fit_languages, with_language
@@ -127,3 +128,8 @@ def shard_places(spark: SparkSession, sf_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the other sources of its language, and by which terms."""
+    return source_divergences(_table(spark, sf_dir, "documents"))
