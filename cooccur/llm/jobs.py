@@ -13,6 +13,7 @@ from cooccur.llm.language import fit_languages, with_language
 from cooccur.llm.lines import without_repeated_lines
 from cooccur.llm.mixing import with_copies
 from cooccur.llm.pages import with_main_text
+from cooccur.llm.periods import with_periodic_runs
 from cooccur.llm.permutations import nearest_neighbours, permutation_index
 from cooccur.llm.quality import fit_quality, with_quality
 from cooccur.llm.sharding import with_shards
@@ -133,3 +134,27 @@ def shard_places(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far each source's vocabulary is from the other sources of its language, and by which terms."""
     return source_divergences(_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Every document's most repetitive passage, and digests of all of them and of the text without repeats."""
+    found = with_periodic_runs(documents.select("doc_id", "text"))
+    # Exponents are compared as fractions; runs come by start and period, so the first of equal ones stays.
+    most = F.reduce(
+        "runs",
+        F.get("runs", F.lit(0)),
+        lambda best, run: F.when(
+            run["length"] * best["period"] > best["length"] * run["period"], run
+        ).otherwise(best),
+    )
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("most.length * 1000 div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
