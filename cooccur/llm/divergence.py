@@ -14,12 +14,13 @@ All arithmetic is in whole numbers, so the results do not depend on the order of
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,13 +28,21 @@ from cooccur.session import store_table
 
 WHOLE = 1_000_000_000
 SHARE_BITS = 30  # a share is WHOLE + 1 at most
-ENTRIES_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 1 << 24
+PAIRS_AT_ONCE = 1_000_000
 #: Terms are runs of letters and of anything outside ASCII; A-Z count as a-z.
 FOLDED = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
 
 
-def terms_of(text: str) -> list[bytes]:
-    return text.encode().translate(FOLDED).split()
+def coded_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The text and the term number of every term, and all different terms."""
+    folded = pa.array([text.encode().translate(FOLDED) for text in texts], pa.large_binary())
+    words = pc.ascii_split_whitespace(folded.cast(pa.large_string()))
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+    coded = words.flatten().dictionary_encode()
+    term, terms = coded.indices.to_numpy(), coded.dictionary
+    filled = term != terms.index("").as_py()  # white space at the ends leaves empty strings
+    return text[filled], term[filled].astype(np.int64), terms
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
@@ -51,44 +60,75 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     return rows.groupBy(*key).agg(F.any_value("text").alias("text")).join(copies, list(key)).select("lang", "text", "copies")
 
 
-def counted_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class Numbers(dict):
+    """Numbers of values in the order in which they are first asked for."""
+
+    def __missing__(self, value):
+        self[value] = number = len(self)
+        return number
+
+
+def firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+
+
+def counted_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``lang``, ``term``, how many documents have it, and how often it occurs in which sources."""
-    documents, occurrences = defaultdict(Counter), defaultdict(Counter)
-
-    def rows() -> pd.DataFrame:
-        found = defaultdict(lambda: [0, [], []])
-        for (lang, copies), terms in documents.items():
-            for term, n in terms.items():
-                found[lang, term][0] += n * copies
-        for (lang, source, copies), terms in occurrences.items():
-            for term, n in terms.items():
-                _, sources, counts = found[lang, term]
-                sources.append(source)
-                counts.append(n * copies)
-        documents.clear()
-        occurrences.clear()
-        table = [(lang, term.decode(), *row) for (lang, term), row in found.items()]
-        return pd.DataFrame(table, columns=["lang", "term", "documents", "sources", "counts"])
+    langs, sources = Numbers(), Numbers()
+    texts: list[str] = []
+    copies: list[tuple[int, int, int, int]] = []  # text, language, source, copies
+
+    def rows() -> pa.RecordBatch:
+        # A key for every term of a text, then one for every term, language and source.
+        text, term, terms = coded_terms(texts)
+        key = np.sort(text * len(terms) + term)
+        start = firsts(key)
+        text, term = np.divmod(key[start], max(len(terms), 1))
+        times = np.diff(np.append(start, len(key)))
+        of, lang, source, copied = np.array(copies, np.int64).T
+        begin = np.searchsorted(of, text)
+        owners = np.searchsorted(of, text, side="right") - begin
+        at = np.repeat(np.arange(len(text)), owners)
+        owner = np.arange(len(at)) - np.repeat(np.cumsum(owners) - owners, owners) + begin[at]
+        key = (lang[owner] * len(terms) + term[at]) * len(sources) + source[owner]
+        order = np.argsort(key)
+        key, copied = key[order], copied[owner[order]]
+        entry = firsts(key)
+        row = firsts(key[entry] // len(sources))
+        lang, term = np.divmod(key[entry[row]] // len(sources), max(len(terms), 1))
+        offsets = pa.array(np.append(row, len(entry)), pa.int32())
+        names = pa.array(list(sources), pa.string()).take(pa.array(key[entry] % len(sources)))
+        counts = pa.array(np.add.reduceat(times[at[order]] * copied, entry) if len(entry) else entry)
+        table = {
+            "lang": pa.array(list(langs), pa.string()).take(pa.array(lang)),
+            "term": terms.take(pa.array(term)).cast(pa.string()),
+            "documents": pa.array(np.add.reduceat(copied, entry[row]) if len(row) else row),
+            "sources": pa.ListArray.from_arrays(offsets, names),
+            "counts": pa.ListArray.from_arrays(offsets, counts),
+        }
+        for used in (langs, sources, texts, copies):
+            used.clear()
+        return pa.RecordBatch.from_pydict(table)
 
     waiting = 0
     for batch in batches:
-        for lang, text, copies in zip(batch["lang"], batch["text"], batch["copies"], strict=True):
-            terms = terms_of(text)
-            different = set(terms)
-            documents[lang, sum(own["copies"] for own in copies)].update(different)
-            for own in copies:
-                occurrences[lang, own["source"], own["copies"]].update(terms)
-            waiting += len(different)
-            if waiting >= ENTRIES_AT_ONCE:
+        for row in batch.to_pylist():
+            lang = langs[row["lang"]]
+            copies += ((len(texts), lang, sources[own["source"]], own["copies"]) for own in row["copies"])
+            texts.append(row["text"])
+            waiting += len(row["text"])
+            if waiting >= CHARS_AT_ONCE:
                 yield rows()
                 waiting = 0
-    yield rows()
+    if texts:
+        yield rows()
 
 
 def kept_terms(documents: DataFrame, min_documents: int) -> DataFrame:
     """``lang``, ``term``, ``sources`` and ``counts`` of the terms in enough documents of a language."""
     schema = "lang string, term string, documents long, sources array<string>, counts array<long>"
-    counted = distinct_texts(documents).mapInPandas(counted_terms, schema).repartition("lang", "term")
+    counted = distinct_texts(documents).mapInArrow(counted_terms, schema).repartition("lang", "term")
     # A row's number of documents goes with its first source, so that it counts once.
     entries = counted.select(
         "lang", "term", "documents", F.posexplode(F.arrays_zip("sources", "counts")).alias("at", "own")
@@ -147,7 +187,7 @@ def source_differences(vocabulary: Vocabulary, row: np.ndarray, source: np.ndarr
     ends = np.cumsum(length)
     start = 0
     while start < len(row):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - length[start] + ENTRIES_AT_ONCE)))
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - length[start] + PAIRS_AT_ONCE)))
         part = slice(start, stop)
         a = np.repeat(np.arange(start, stop), length[part])
         b = np.arange(len(a)) - np.repeat(ends[part] - length[part] - ends[start] + length[start], length[part])
