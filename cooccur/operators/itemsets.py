@@ -10,10 +10,10 @@ Support of one item is its number of occurrences, repeats inside a basket
 included; support of two or more items is the number of baskets containing
 all of them.  Thresholds are absolute and inclusive.
 
-Scale notes.  Pairs and triples are enumerated inside each basket row (a
-basket is one bounded row), only after the basket has been cut down to items
-that can still be frequent (Apriori pruning), and counted with map-side
-partial aggregation.  Larger levels extend the stored occurrences of the
+Scale notes.  Pairs are enumerated inside each basket row, only after the basket
+has been cut down to items that can still be frequent (Apriori pruning), and
+counted with map-side partial aggregation.  A very wide basket is cut into
+slices first, whose pairs are made by different tasks.  Larger levels extend the stored occurrences of the
 previous level instead of re-enumerating subsets.  Membership tests against
 the frequent sets are semi joins; adaptive execution broadcasts them when the
 measured side is small and keeps a shuffle join otherwise.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ from cooccur.session import cut_lineage
 
 PAIR = ["item_a", "item_b"]
 TRIPLE = ["item_a", "item_b", "item_c"]
+SLICE_ITEMS = 512  # baskets with more items are cut before pairs are made
 
 
 def check_support(min_support: int) -> int:
@@ -145,16 +147,36 @@ def basket_combinations(sets: DataFrame, k: int) -> DataFrame:
     return rows.select("session_id", "itemset")
 
 
-def basket_pairs(sets: DataFrame) -> DataFrame:
-    """(session_id, item_a, item_b) for each pair inside a sorted set, item_a < item_b."""
-    first = sets.select("session_id", "items", F.posexplode("items").alias("pos", "item_a"))
-    return first.select(
-        "session_id",
+def basket_pairs(sets: DataFrame, slice_items: int = SLICE_ITEMS) -> DataFrame:
+    """``item_a`` < ``item_b`` for each pair inside a sorted set, with the columns beside ``items``.
+
+    Pairs of ordinary baskets are made where the basket is.  A basket of more than
+    ``slice_items`` items is cut into slices, and every two slices go to a task of
+    their own, so that no task makes more than ``slice_items`` squared pairs of it.
+    """
+    other = [name for name in sets.columns if name != "items"]
+    size = F.size("items")
+    first = sets.where(size <= slice_items).select(*other, "items", F.posexplode("items").alias("pos", "item_a"))
+    ordinary = first.select(
+        *other,
         "item_a",
-        F.explode(
-            F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)
-        ).alias("item_b"),
+        F.explode(F.slice("items", F.col("pos") + 2, size - F.col("pos") - 1)).alias("item_b"),
+    )
+    starts = F.sequence(F.lit(1), size, F.lit(slice_items))
+    slices = F.transform(starts, lambda start: F.slice("items", start, slice_items))
+    rows = sets.where(size > slice_items).select(*other, slices.alias("slices"))
+    rows = rows.select(*other, "slices", F.posexplode("slices").alias("row", "left"))
+    later = F.slice("slices", F.col("row") + 1, F.size("slices") - F.col("row"))
+    cells = rows.select(*other, "row", "left", F.posexplode(later).alias("column", "right"))
+    # A fixed number of partitions, because slices are small and would be put together again.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wide = (
+        cells.repartition(tasks, *other, "row", "column")
+        .select(*other, F.explode("left").alias("item_a"), "right")
+        .select(*other, "item_a", F.explode("right").alias("item_b"))
+        .where(F.col("item_a") < F.col("item_b"))
     )
+    return ordinary.union(wide)
 
 
 def count_pairs(sets: DataFrame) -> DataFrame:
@@ -178,63 +200,63 @@ def frequent_pairs(sets: DataFrame, min_support: int) -> DataFrame:
 def frequent_triples(sets: DataFrame, min_support: int, pairs: DataFrame | None = None) -> DataFrame:
     """Triples contained in at least ``min_support`` baskets, as (item_a, item_b, item_c, sessions).
 
-    Baskets are cut to items of frequent pairs; each basket's pairs are then
-    checked against the frequent pairs before the third item is added, and
-    the third item must form frequent pairs with both others.
+    Only a basket's frequent pairs leave its row.  Those with the same first item are
+    gathered again, and every two of them make a triple if their other items are a
+    frequent pair as well.
     """
     s = check_support(min_support)
     fp = frequent_pairs(sets, s) if pairs is None else pairs
     fp = fp.select(*PAIR)
-    members = fp.select(F.col("item_a").alias("item")).unionByName(
-        fp.select(F.col("item_b").alias("item"))
-    ).distinct()
-    pruned = restrict_baskets(sets, members)
-    first = pruned.select("session_id", "items", F.posexplode("items").alias("i", "item_a"))
-    second = first.select(
-        "session_id",
-        "items",
-        "item_a",
-        F.posexplode(F.slice("items", F.col("i") + 2, F.size("items") - F.col("i") - 1)).alias(
-            "j", "item_b"
-        ),
-        "i",
-    )
-    prefix = second.join(fp, PAIR, "left_semi").select(
-        "item_a",
-        "item_b",
-        F.slice(
-            "items", F.col("i") + F.col("j") + 3, F.size("items") - F.col("i") - F.col("j") - 2
-        ).alias("tail"),
-    )
-    triples = prefix.select("item_a", "item_b", F.explode("tail").alias("item_c"))
-    triples = triples.join(
-        fp.select(F.col("item_a"), F.col("item_b").alias("item_c")), ["item_a", "item_c"], "left_semi"
-    ).join(
-        fp.select(F.col("item_a").alias("item_b"), F.col("item_b").alias("item_c")),
-        ["item_b", "item_c"],
-        "left_semi",
+    partners = (
+        basket_pairs(restrict_baskets(sets, pair_items(fp)))
+        .join(fp, PAIR, "left_semi")
+        .groupBy("session_id", "item_a")
+        .agg(F.array_sort(F.collect_list("item_b")).alias("items"))
+        .where(F.size("items") > 1)
     )
+    first = partners.select(F.col("item_a").alias("first"), "items")
+    triples = basket_pairs(first).join(fp, PAIR, "left_semi")
     return (
-        triples.groupBy(*TRIPLE)
+        triples.groupBy("first", *PAIR)
         .agg(F.count(F.lit(1)).alias("sessions"))
         .where(F.col("sessions") >= s)
+        .toDF(*TRIPLE, "sessions")
     )
 
 
+def pair_items(pairs: DataFrame) -> DataFrame:
+    """Distinct items appearing in any pair, as column ``item``."""
+    return pairs.select(F.explode(F.array(*PAIR)).alias("item")).distinct()
+
+
 def itemset_members(itemsets: DataFrame) -> DataFrame:
     """Distinct items appearing in any itemset, as column ``item``."""
     return itemsets.select(F.explode("itemset").alias("item")).distinct()
 
 
 def count_itemsets(sets: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Baskets containing each candidate k-itemset; candidates found nowhere get 0."""
-    found = (
-        basket_combinations(sets, k)
-        .join(candidates.select("itemset"), "itemset", "left_semi")
-        .groupBy("itemset")
-        .agg(F.count(F.lit(1)).alias("support"))
+    """Baskets containing each of the candidates, sorted sets of up to ``k`` items; those found nowhere get 0.
+
+    The candidates form a prefix tree, which all baskets walk down together.  A basket
+    reaches the sets of the next size by adding one of its later items to those that it
+    has reached, as far as some candidate begins so.  Other subsets are never made.
+    Each size is stored once in the shared folder.
+    """
+    wanted = candidates.select("itemset").distinct()
+    entries = cut_lineage(
+        sets.select("session_id", F.explode("items").alias("item")).join(itemset_members(wanted), "item", "left_semi")
     )
-    return candidates.select("itemset").join(found, "itemset", "left").select(
+    reached = entries.select("session_id", F.array("item").alias("itemset"))
+    found = []
+    for size in range(1, k + 1):
+        if size > 1:
+            longer = reached.join(entries, "session_id").where(F.col("item") > F.element_at("itemset", -1))
+            reached = longer.select("session_id", F.concat("itemset", F.array("item")).alias("itemset"))
+        begins = wanted.where(F.size("itemset") >= size).select(F.slice("itemset", 1, size).alias("itemset")).distinct()
+        reached = cut_lineage(reached.join(begins, "itemset", "left_semi"))
+        found.append(reached.join(wanted, "itemset", "left_semi"))
+    counts = reduce(DataFrame.unionByName, found).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+    return wanted.join(counts, "itemset", "left").select(
         "itemset", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
     )
 
@@ -411,13 +433,7 @@ def fold_day_pair_counts(sessions: DataFrame, store: str, days: list | None = No
         .where(F.size("items") > 1)
     )
     sets = distinct_basket_items(baskets)
-    first = sets.select(DAY, "items", F.posexplode("items").alias("pos", "item_a"))
-    pairs = first.select(
-        DAY,
-        "item_a",
-        F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias("item_b"),
-    )
-    counts = pairs.groupBy(DAY, *PAIR).agg(F.count(F.lit(1)).alias("sessions"))
+    counts = basket_pairs(sets.select(DAY, "items")).groupBy(DAY, *PAIR).agg(F.count(F.lit(1)).alias("sessions"))
     none = F.lit(None).cast("string")
     marks = finished.select(DAY, none.alias("item_a"), none.alias("item_b"), F.lit(0).cast("long").alias("sessions"))
     (

@@ -174,6 +174,30 @@ def pair_rule_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.backtest(_pair_rules(past, I.distinct_basket_items(past)), later)
 
 
+def itemset_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item sets of two and more that were frequent in the first six weeks, with their sessions then and later.
+
+    ``lasting`` tells if a set keeps its share of all sessions, or gains.  Sets that no later
+    session holds stay, with 0 sessions.
+    """
+    raw = _raw(spark, base_dir)
+    past, later = (
+        cut_lineage(I.distinct_basket_items(I.parse_sessions(raw.where(when))))
+        for when in (F.col("started_at") < PAST_ENDS, F.col("started_at") >= PAST_ENDS)
+    )
+    frequent = cut_lineage(I.frequent_itemsets_all_levels(past, SUPPORT).where(F.col("size") > 1))
+    largest = frequent.agg(F.max("size")).first()[0] or 0
+    counted = I.count_itemsets(later, frequent, largest).withColumnRenamed("support", "later_sessions")
+    before, after = past.count(), later.count()
+    return frequent.join(counted, "itemset").select(
+        "itemset",
+        "size",
+        F.col("support").alias("past_sessions"),
+        "later_sessions",
+        (F.col("later_sessions") * before >= F.col("support") * after).alias("lasting"),
+    )
+
+
 def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """(session_id, visitor_id, started_at, items), one row per session."""
     return _raw(spark, base_dir).dropDuplicates(["session_id"]).select(

@@ -121,3 +121,51 @@ def test_combinations_are_sorted_subsets(spark, data):
         c for _, items in raw for c in itertools.combinations(sorted(set(items)), 3)
     )
     assert got == want
+
+
+def wide_basket(spark, items, others=3):
+    # Made-up baskets: one that holds thousands of items, and a few ordinary ones.
+    rows = [(0, [f"w{k:05d}" for k in range(items)])] + [(1 + k, ["w00000", "w00001", "x"]) for k in range(others)]
+    return spark.createDataFrame(rows, "session_id bigint, items array<string>")
+
+
+def test_pairs_of_a_wide_basket_spread_over_tasks(spark):
+    sets = wide_basket(spark, 5000)
+    pairs = I.basket_pairs(sets)
+    per_task = pairs.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(row["count"] for row in per_task) == 5000 * 4999 // 2 + 3 * 3
+    # Ten slices make 55 cells, dealt to the eight shuffle partitions of the tests.
+    assert len(per_task) >= 8
+    assert max(row["count"] for row in per_task) < 5000 * 4999 // 2 / 3
+
+
+def test_counts_with_a_wide_basket_are_exact(spark):
+    sets = wide_basket(spark, 1300)
+    counts = I.count_pairs(sets)
+    assert counts.count() == 1300 * 1299 // 2 + 2
+    more = {(r.item_a, r.item_b): r.sessions for r in counts.where("sessions > 1").collect()}
+    assert more == {("w00000", "w00001"): 4, ("w00000", "x"): 3, ("w00001", "x"): 3}
+
+
+def test_itemset_counts_match_brute_force(spark, data):
+    raw, df = data
+    sets = [set(items) for _, items in raw]
+    rng = random.Random(8)
+    catalogue = sorted(set().union(*sets))
+    candidates = [tuple(sorted(rng.sample(catalogue, rng.randint(1, 4)))) for _ in range(150)]
+    candidates += [tuple(sorted(rng.sample(sorted(own), min(len(own), 4)))) for own in sets[:80]] + [("absent",), ("absent", "zz")]
+    table = spark.createDataFrame([(list(c),) for c in candidates], "itemset array<string>")
+    got = I.count_itemsets(I.distinct_basket_items(df), table, 4)
+    assert sorted((tuple(r.itemset), r.support) for r in got.collect()) == sorted(
+        (c, sum(own.issuperset(c) for own in sets)) for c in set(candidates)
+    )
+
+
+def test_itemsets_of_a_basket_with_millions_of_subsets(spark):
+    # Made-up basket of 60 items: it has 50 million subsets of six items, of which three are counted.
+    items = [f"i{k:02d}" for k in range(60)]
+    sets = spark.createDataFrame([(1, items), (2, items[:6])], "session_id bigint, items array<string>")
+    wanted = [items[:6], items[54:], items[10:15] + ["z"]]
+    table = spark.createDataFrame([(c,) for c in wanted], "itemset array<string>")
+    got = {tuple(r.itemset): r.support for r in I.count_itemsets(sets, table, 6).collect()}
+    assert got == dict(zip(map(tuple, wanted), (2, 1, 0)))

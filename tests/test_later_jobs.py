@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from cooccur.operators import communities, events, itemsets, rules, text, visitors
+from cooccur.plans import basket_jobs
 
 START = datetime(2026, 3, 2)
 
@@ -115,3 +116,28 @@ def test_only_visitors_without_sleep_look_automated(spark):
     rows += [(400 + n, None, hours(n), ["a"]) for n in range(48)]
     table = spark.createDataFrame(rows, "session_id long, visitor_id long, started_at timestamp, items array<string>")
     assert [tuple(r) for r in visitors.automated_visitors(table, daily_views=2).collect()] == [(1, 24, 2, 24, 25 / 48)]
+
+
+def test_itemset_backtest_matches_brute_force(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    split = datetime(2026, 4, 13)
+    raw = spark.read.parquet(f"{base}/sessions.parquet").dropDuplicates(["session_id"]).collect()
+    baskets = [(r.started_at < split, sorted(set(r["items"].strip(" \t\n\r\f\v").split(" ")) - {""})) for r in raw]
+    baskets = [(early, items) for early, items in baskets if items]
+    counts = {early: Counter() for early in (True, False)}
+    for early, items in baskets:
+        counts[early].update(pair for pair in combinations(items, 2))
+    before = sum(early for early, _ in baskets)
+    expected = {
+        pair: (n, counts[False][pair], counts[False][pair] * before >= n * (len(baskets) - before))
+        for pair, n in counts[True].items()
+        if n >= basket_jobs.SUPPORT
+    }
+    found = basket_jobs.itemset_backtest(spark, base).collect()
+    got = {tuple(r.itemset): (r.past_sessions, r.later_sessions, r.lasting) for r in found}
+    assert {itemset: row for itemset, row in got.items() if len(itemset) == 2} == expected
+    larger = [r for r in found if r.size > 2]
+    assert larger
+    for row in larger:
+        held = Counter(early for early, items in baskets if set(row["itemset"]) <= set(items))
+        assert (row.past_sessions, row.later_sessions) == (held[True], held[False])
