@@ -1,6 +1,6 @@
 """Command-line jobs: text files in, text files out.
 
-    spark-submit -m cooccur.apps recommend-friends IN OUT [-n 10] [--partitions P]
+    spark-submit -m cooccur.apps recommend-friends IN OUT [-n 10] [--all-users] [--partitions P]
     spark-submit -m cooccur.apps association-rules IN OUT --support 100 [--top 15]
     spark-submit -m cooccur.apps word-count IN OUT [--fold-case] [--skip FILE ...]
 
@@ -26,16 +26,24 @@ from cooccur.sources import textio
 
 
 def recommend_friends(
-    spark: SparkSession, input_path: str, output_path: str, n: int = 10, partitions: int | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    n: int = 10,
+    partitions: int | None = None,
+    all_users: bool = False,
 ) -> dict:
     """Write ``user<TAB>c1,c2,...`` lines for every user with a candidate; report dropped lines.
 
+    With ``all_users``, every other user with a line of its own gets ``user<TAB>``.
     Malformed lines (a bad user id or friend id) are left out and counted.
     """
     lines = cut_lineage(textio.read_lines(spark, input_path, partitions))
     malformed = graph.adjacency_quarantine(lines).count()
-    edges = cut_lineage(graph.friend_edges(graph.parse_adjacency_lines(lines)))
-    recs = graph.recommend_from_edges(edges, n)
+    parsed = graph.parse_adjacency_lines(lines)
+    recs = graph.recommend_from_edges(cut_lineage(graph.friend_edges(parsed)), n)
+    if all_users:
+        recs = graph.with_all_users(recs, parsed)
     textio.write_recommendations(recs, output_path, mode="overwrite")
     return {"malformed_lines": malformed}
 
@@ -90,6 +98,7 @@ def main(argv: list[str] | None = None) -> int:
     rf.add_argument("output")
     rf.add_argument("-n", type=int, default=10)
     rf.add_argument("--partitions", type=int, default=None)
+    rf.add_argument("--all-users", action="store_true", help="also write users without candidates")
 
     ar = jobs.add_parser("association-rules", help="top pair and triple rules of session baskets")
     ar.add_argument("input")
@@ -106,7 +115,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cooccur-{args.job}").getOrCreate()
     if args.job == "recommend-friends":
-        report = recommend_friends(spark, args.input, args.output, args.n, args.partitions)
+        report = recommend_friends(spark, args.input, args.output, args.n, args.partitions, args.all_users)
     elif args.job == "association-rules":
         report = association_rules(spark, args.input, args.output, args.support, args.top)
     else:

@@ -41,6 +41,17 @@ def test_recommend_friends_job(spark, base, scratch_dir):
     assert all(len(line.split("\t")[1].split(",")) <= 2 for line in read_output(spark, f"{scratch_dir}/out"))
 
 
+def test_recommend_friends_for_all_users(spark, scratch_dir):
+    # Made-up graph: 1 and 3 share friend 2, 4 has no friends, and 5 only lists itself.
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/g.txt", "w") as f:
+        f.write("1\t2\n2\t1,3\n3\t2\n4\n5\t5\n")
+    assert apps.main(["recommend-friends", f"{scratch_dir}/in", f"{scratch_dir}/out", "--all-users"]) == 0
+    assert sorted(read_output(spark, f"{scratch_dir}/out")) == ["1\t3", "2\t", "3\t1", "4\t", "5\t"]
+    apps.recommend_friends(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert sorted(read_output(spark, f"{scratch_dir}/out")) == ["1\t3", "3\t1"]
+
+
 def test_association_rules_job(spark, base, scratch_dir):
     sessions = pd.read_parquet(f"{data_dir(base)}/sessions.parquet").drop_duplicates(["session_id"])
     os.makedirs(f"{scratch_dir}/in")

@@ -108,12 +108,21 @@ def test_rule_lines(spark):
     assert textio.format_rules(triples).first().value == "ab000001, ab000002 -> ab000003 0.25"
 
 
-def test_word_count_lines_are_sorted(spark, scratch_dir):
-    # Made-up counts for the sink check.
-    counts = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "word string, occurrences bigint")
-    textio.write_word_counts(counts.repartition(2), f"{scratch_dir}/wc")
-    lines = [r.value for r in spark.read.text(f"{scratch_dir}/wc").collect()]
-    assert sorted(lines) == ["a\t1", "b\t2", "c\t3"]
+def test_word_count_files_are_in_order(spark, scratch_dir):
+    # Made-up counts, enough for several files.
+    words = [f"{chr(97 + k * 7 % 26)}{k * 7919 % 10000:04d}" for k in range(10_000)] + ["Z", "é", "\U0001f600", "\uffee"]
+    counts = spark.createDataFrame([(word, k) for k, word in enumerate(words)], "word string, occurrences bigint")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        textio.write_word_counts(counts.repartition(5), f"{scratch_dir}/wc")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(name for name in os.listdir(f"{scratch_dir}/wc") if name.startswith("part-"))
+    lines = [open(f"{scratch_dir}/wc/{name}", encoding="utf-8").read().splitlines() for name in files]
+    assert len([own for own in lines if own]) > 1
+    found = [line.split("\t") for own in lines for line in own]
+    assert [word for word, _ in found] == sorted(words)
+    assert {word: int(n) for word, n in found} == {word: k for k, word in enumerate(words)}
 
 
 def test_friendless_user_kept(spark, scratch_dir):
@@ -142,3 +151,36 @@ def test_read_lines_without_offsets_keeps_every_line(spark, scratch_dir):
     assert sorted(r.line for r in got.collect()) == sorted(["alpha beta", "", "gamma\r", "last"])
     with_offsets = textio.read_lines(spark, scratch_dir).orderBy("offset").collect()
     assert [(r.offset, r.line) for r in with_offsets] == [(0, "alpha beta"), (11, ""), (12, "gamma\r"), (19, "last")]
+
+
+def test_offsets_move_no_text(spark, scratch_dir):
+    with open(f"{scratch_dir}/t.txt", "w") as f:
+        f.write("one\ntwo\n")
+    plan = textio.read_lines(spark, scratch_dir)._jdf.queryExecution().executedPlan().toString()
+    # What is shuffled are the bytes and lines of each split, before they are broadcast.
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange SinglePartition" in line]
+    top = plan[: plan.index("BroadcastExchange")]
+    assert shuffled and "Exchange" not in top.replace("BroadcastExchange", "")
+    assert "MapInArrow" in plan and "SortMergeJoin" not in plan
+
+
+def test_basket_ids_of_huge_files(spark):
+    # Made-up splits: three files, the first of 3 TiB, as the first scan would count them.
+    tib = 1 << 40
+    rows = [("a", k * tib, tib + k, 10**10) for k in range(3)] + [("b", 0, 5, 2), ("c", 0, 9, 1)]
+    starts = textio.split_starts(spark.createDataFrame(rows, "file string, block bigint, bytes bigint, lines bigint"))
+    assert [tuple(r) for r in starts.orderBy("file", "block").collect()] == [
+        ("a", 0, 0, 0),
+        ("a", tib, tib, 10**10),
+        ("a", 2 * tib, 2 * tib + 1, 2 * 10**10),
+        ("b", 0, 0, 3 * 10**10),
+        ("c", 0, 0, 3 * 10**10 + 2),
+    ]
+
+
+def test_basket_ids_number_the_lines(spark, scratch_dir, small_splits):
+    for name in "ba":
+        with open(f"{scratch_dir}/{name}.txt", "w") as f:
+            f.writelines(f"{name} x{k}\n" if k % 5 else "\n" for k in range(3000))
+    got = {r.session_id: r["items"] for r in textio.read_baskets(spark, scratch_dir).collect()}
+    assert got == {3000 * f + k: [name, f"x{k}"] for f, name in enumerate("ab") for k in range(3000) if k % 5}
