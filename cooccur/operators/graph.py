@@ -37,6 +37,9 @@ BAD_FRIEND = "bad_friend"
 # a cell then yields at most this many squared pairs.
 DEFAULT_CELL = 2048
 
+# Pairs that one task of the pair join should make, on average.
+PAIRS_PER_TASK = 4_000_000
+
 
 # --------------------------------------------------------------------------
 # Parsing
@@ -200,6 +203,9 @@ def co_listed_pairs(
     and, if ``with_list_size``, the length of its list as ``list_size``.
     With ``users`` (a ``user_id`` column) only pairs whose first id is one of
     them are made; the grid still bounds every cell.
+
+    ``edges`` are read once before the join, to size it by its pairs, so they should
+    be a stored table.
     """
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("list_size")).withColumn(
         "k", F.greatest(F.lit(1), F.ceil(F.col("list_size") / F.lit(cell))).cast("int")
@@ -227,10 +233,8 @@ def co_listed_pairs(
         bucket.alias("col"),
     )
     # The join is where the rows multiply, which adaptive execution cannot
-    # see from the size of its inputs; both sides are therefore hashed into
-    # the configured number of shuffle partitions, so that coalescing does
-    # not pack the pair generation into a few tasks.
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # see from the size of its inputs.  The lengths of the lists tell it.
+    parts = pair_tasks(sizes)
     keys = ["via", "row", "col"]
     return (
         left.repartition(parts, *keys)
@@ -240,6 +244,12 @@ def co_listed_pairs(
     )
 
 
+def pair_tasks(sizes: DataFrame) -> int:
+    """Tasks for making all pairs of lists with ``list_size`` members, at least one a core."""
+    pairs = sizes.agg(F.sum(F.col("list_size") * (F.col("list_size") - 1))).first()[0] or 0
+    return max(sizes.sparkSession.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
+
+
 def co_friend_pairs(adjacency: DataFrame) -> DataFrame:
     """Every ordered pair within one friend list, built inside each row.
 

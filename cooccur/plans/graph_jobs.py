@@ -32,7 +32,7 @@ def _edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stored_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """The listings stored once in the shared folder, for jobs that read them several times."""
-    return cut_lineage(_edges(spark, base_dir))
+    return store_table(_edges(spark, base_dir), "friend-edges")
 
 
 def parse_adjacency_lines(spark: SparkSession, base_dir: str) -> DataFrame:

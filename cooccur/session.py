@@ -22,8 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path and spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="cooccur-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cooccur-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"

@@ -1,8 +1,11 @@
 """Physical plans: rank filters run as partial group limits, no Python in the hot paths, pruned scans."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from cooccur.operators import graph
 from cooccur.plans import basket_jobs, graph_jobs, text_jobs
 from cooccur.sources.tables import FRIEND_EVENTS, read_table
 
@@ -45,3 +48,14 @@ def test_filters_reach_the_scan(spark, base):
     events = read_table(spark, base, FRIEND_EVENTS)
     text = plan(events.where(F.col("user_id") > 5).select("event_id"))
     assert "PushedFilters: [IsNotNull(user_id), GreaterThan(user_id,5)]" in text
+
+
+def test_pair_join_is_sized_by_its_pairs(spark, monkeypatch):
+    # Made-up listings: three lists of 40 members and one of 100, which make 14,580 pairs.
+    lists = [(owner, 1000 * owner + k) for owner, size in ((1, 40), (2, 40), (3, 40), (4, 100)) for k in range(size)]
+    edges = spark.createDataFrame(lists, "user_id long, friend_id long")
+    for per_task, tasks in ((100, 146), (1000, 15)):
+        monkeypatch.setattr(graph, "PAIRS_PER_TASK", per_task)
+        pairs = graph.co_listed_pairs(edges)
+        assert re.findall(r"hashpartitioning\(via.*?, (\d+)\), REPARTITION_BY_NUM", plan(pairs)) == [str(tasks)] * 2
+        assert pairs.count() == 14_580
