@@ -2,11 +2,16 @@
 
 Lines are compared as lower-case words.  Equal ones form a class, however short.  Two
 classes are near copies if one turns into the other by changing, adding or dropping
-at most one word in ten of the longer line.  So few edits leave a run of words
-untouched, and both lines pick the same five words of it as a key.  Lines with a
-common key that may be near copies are gathered, and gathered lines are compared by
-the edit distance of their words.  Of every connected group of lines, the first
-occurrence stays, by document and line.
+at most one word in ten of the longer line.
+
+Every line has a SimHash of its words, and blocks of words as join keys.  By the
+pigeonhole principle so few edits leave some block of near copies untouched.  Lines with
+a common block and similar SimHashes are gathered, and gathered lines are verified by
+the edit distance of their words.  Only verified pairs connect lines to groups.  Of every
+group, the first occurrence stays, by document and line.
+
+The blocks are made of words, because bits of the SimHash itself seldom agree: changing
+one word in ten flips 9 of its 64 bits on average.
 """
 
 from __future__ import annotations
@@ -24,13 +29,16 @@ from cooccur.llm.shingles import FACTOR, mixed, placed_words, text_bytes
 from cooccur.session import store_table
 
 WORDS_PER_EDIT = 10
-KEY_WORDS = 5
+KEY_WORDS = 4
 BIN_WORDS = 500_000
 BLOCK_WORDS = 500_000
 SHORT_RUN = 16
 COMPARED_ROWS = 128
 WIDE_SKETCH = 64
-KEYED = np.dtype([("key", "<u4"), ("words", "<u4"), ("line", "<i8"), ("sketch", "<u8")])
+LARGEST_DISTANCE = 20  # bits in which SimHashes of near copies differ: 9 on average, with a deviation of 3
+BYTE_ONES = np.uint64(0x0101010101010101)
+KEYED = np.dtype([("key", "<u4"), ("line", "<i8")])
+MARKED = np.dtype([("key", "<i8"), ("line", "<i8"), ("words", "<i4"), ("sketch", "<i8"), ("simhash", "<i8")])
 
 
 def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,13 +62,34 @@ def line_contents(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return np.add.reduceat(mixed(hashes + order * FACTOR), starts).view(np.int64), words
 
 
-def described_lines(texts: list[str]) -> np.ndarray:
-    """Text, number, hash of all words in order and number of words of every line with words, as rows."""
+def described_lines(texts: list[str]) -> dict[str, np.ndarray]:
+    """For every line with words: its text, number, hash of all words in order, number of words and fingerprints."""
     hashes, starts, line = line_words(texts)
     content, words = line_contents(hashes, starts)
     first = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
     text = np.searchsorted(first, line, side="right") - 1
-    return np.stack([text, line - first[text], content, words], axis=1)
+    marks = (sketches(hashes, starts), simhashes(hashes, starts, words)) if len(starts) else (content, content)
+    return {
+        "text": text,
+        "number": line - first[text],
+        "line": content,
+        "words": words,
+        "sketch": marks[0].view(np.int64),
+        "simhash": marks[1].view(np.int64),
+    }
+
+
+def simhashes(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """64 bits a line, each set if it is set in more than half of the hashes of its words.
+
+    Eight bits at a time are counted in the bytes of one number, which hold up to 255 words.
+    """
+    pieces = -(-words // 255)
+    first = np.cumsum(pieces) - pieces
+    cuts = np.repeat(starts, pieces) + 255 * (np.arange(pieces.sum()) - np.repeat(first, pieces))
+    counts = np.stack([np.add.reduceat(hashes >> np.uint64(k) & BYTE_ONES, cuts) for k in range(8)], axis=1)
+    votes = np.add.reduceat(counts.view(np.uint8).reshape(len(cuts), 64).astype(np.int32), first)
+    return np.packbits(2 * votes > words[:, None], axis=1).view(np.uint64).ravel()
 
 
 def untouched_words(words: np.ndarray) -> np.ndarray:
@@ -76,7 +105,7 @@ def untouched_words(words: np.ndarray) -> np.ndarray:
 def line_keys(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all lines, of which near copies have one in common, and the line of each key.
 
-    A key stands for ``KEY_WORDS`` words in a row.  Of every run of words as long as
+    A key stands for a block of ``KEY_WORDS`` words in a row.  Of every run of words as long as
     near copies share, the smallest key is taken.  A longer line may take it from a
     longer run, but then it is the smallest of the shorter runs around it, too.
     """
@@ -125,30 +154,48 @@ def keyed_lines(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keys, owner = line_keys(hashes, starts, words)
     once = np.zeros(len(starts), bool)
     once[np.unique(content, return_index=True)[1]] = True
+    once &= words >= WORDS_PER_EDIT - 1  # shorter lines have no near copies
     keys, owner = keys[once[owner]], owner[once[owner]]
     rows = np.empty(len(keys), KEYED)
-    rows["key"], rows["words"], rows["line"] = keys >> np.uint64(32), words[owner], content[owner]
-    rows["sketch"] = sketches(hashes, starts)[owner]
+    rows["key"], rows["line"] = keys >> np.uint64(32), content[owner]
     return keys, rows
 
 
-def may_be_near(
-    words: np.ndarray, sketch: np.ndarray, other_words: np.ndarray, other_sketch: np.ndarray
-) -> np.ndarray:
+def shared_keys(rows: np.ndarray) -> np.ndarray:
+    """The different rows of ``KEYED`` whose key belongs to several lines, by key and line."""
+    rows = rows[np.argsort(rows["key"])]
+    same = rows["key"][1:] == rows["key"][:-1]
+    rows = rows[np.append(same, False) | np.append(False, same)] if len(rows) else rows
+    rows = rows[np.lexsort((rows["line"], rows["key"]))]
+    key, line = rows["key"], rows["line"]
+    new = np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1])) if len(rows) else np.zeros(0, bool)
+    rows = rows[new]
+    _, times = np.unique(rows["key"], return_counts=True)
+    return rows[np.repeat(times > 1, times)]
+
+
+def few_flips(words: np.ndarray, sketch: np.ndarray, other_words: np.ndarray, other_sketch: np.ndarray) -> np.ndarray:
     """Whether the numbers of words and the sketches of lines allow them to be near copies."""
     edits = np.maximum(words, other_words) // WORDS_PER_EDIT
     flipped = np.bitwise_count(sketch ^ other_sketch)
     return (flipped <= 2 * edits) & (np.abs(words - other_words) <= edits)
 
 
-def with_company(words: np.ndarray, sketch: np.ndarray) -> np.ndarray:
-    """The rows that may be near copies of another row; ``words`` is ascending."""
-    kept = []
-    for start in range(0, len(words), COMPARED_ROWS):
-        own = slice(start, start + COMPARED_ROWS)
-        low = np.searchsorted(words, words[own][0] * (WORDS_PER_EDIT - 1) // WORDS_PER_EDIT)
-        high = np.searchsorted(words, words[own][-1] * WORDS_PER_EDIT // (WORDS_PER_EDIT - 1), "right")
-        near = may_be_near(words[own, None], sketch[own, None], words[low:high], sketch[low:high])
+def may_be_near(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Whether rows of ``MARKED`` may be near copies by all that they tell."""
+    distance = np.bitwise_count((one["simhash"] ^ two["simhash"]).view(np.uint64))
+    sketches = one["sketch"].view(np.uint64), two["sketch"].view(np.uint64)
+    return (distance <= LARGEST_DISTANCE) & few_flips(one["words"], sketches[0], two["words"], sketches[1])
+
+
+def with_company(rows: np.ndarray) -> np.ndarray:
+    """The places of rows that may be near copies of another row; they come by number of words."""
+    words, kept = rows["words"], []
+    for start in range(0, len(rows), COMPARED_ROWS):
+        own = rows[start : start + COMPARED_ROWS]
+        low = np.searchsorted(words, own["words"][0] * (WORDS_PER_EDIT - 1) // WORDS_PER_EDIT)
+        high = np.searchsorted(words, own["words"][-1] * WORDS_PER_EDIT // (WORDS_PER_EDIT - 1), "right")
+        near = may_be_near(own[:, None], rows[None, low:high])
         kept.append(start + np.flatnonzero(np.count_nonzero(near, axis=1) > 1))
     return np.concatenate(kept)
 
@@ -159,16 +206,9 @@ def gathered_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Few lines with one key are compared pair by pair.  Among many, groups grow line by
     line, which gives one pair a line however many are alike.
     """
-    rows = rows[np.argsort(rows["key"])]
-    same = rows["key"][1:] == rows["key"][:-1]
-    rows = rows[np.append(same, False) | np.append(False, same)] if len(rows) else rows
     rows = rows[np.lexsort((rows["line"], rows["words"], rows["key"]))]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows["key"][1:] != rows["key"][:-1]) | (rows["line"][1:] != rows["line"][:-1])
-    rows = rows[new]
-    key, line, sketch = (np.ascontiguousarray(rows[name]) for name in ("key", "line", "sketch"))
-    words = rows["words"].astype(np.int32)
-    starts = np.flatnonzero(np.diff(key.astype(np.int64), prepend=-1))
+    key, line = rows["key"], rows["line"]
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(rows) else np.zeros(0, np.int64)
     length = np.diff(np.append(starts, len(rows)))
     short = np.flatnonzero(np.repeat(length <= SHORT_RUN, length))
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -178,17 +218,17 @@ def gathered_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not together.any():
             break
         a, b = a[together], b[together]
-        near = may_be_near(words[a], sketch[a], words[b], sketch[b])
+        near = may_be_near(rows[a], rows[b])
         left.append(line[a[near]])
         right.append(line[b[near]])
     for start, size in zip(starts[length > SHORT_RUN], length[length > SHORT_RUN], strict=True):
-        free = start + with_company(words[start : start + size], sketch[start : start + size])
+        free = start + with_company(rows[start : start + size])
         waiting: list[int] = []
         while len(free):
             if not waiting:
                 waiting, free = [int(free[0])], free[1:]
             row = waiting.pop()
-            near = may_be_near(words[free], sketch[free], words[row], sketch[row])
+            near = may_be_near(rows[free], rows[row : row + 1])
             if near.any():
                 found, free = free[near], free[~near]
                 left.append(np.full(len(found), line[row]))
@@ -253,7 +293,7 @@ def linked_lines(texts: list[str], gathering: np.ndarray) -> tuple[np.ndarray, n
             if not waiting:
                 waiting, free = [int(free[0])], free[1:]
             row = waiting.pop()
-            near = np.flatnonzero(may_be_near(words[free], sketch[free], words[row], sketch[row]))
+            near = np.flatnonzero(few_flips(words[free], sketch[free], words[row], sketch[row]))
             for bits_of in wider:
                 flipped = np.bitwise_count(bits_of[free[near]] ^ bits_of[row]).sum(axis=1, dtype=np.int64)
                 near = near[flipped <= 2 * (np.maximum(words[free[near]], words[row]) // WORDS_PER_EDIT)]
@@ -280,15 +320,17 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         for batch in batches:
             done = 0
             for texts in text_runs(batch["text"]):
-                rows = pd.DataFrame(described_lines(texts), columns=["text", "number", "line", "words"])
+                rows = pd.DataFrame(described_lines(texts))
                 yield rows.assign(doc_id=batch["doc_id"].to_numpy()[done + rows.pop("text")])
                 done += len(texts)
 
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    schema = f"number int, line long, words int, doc_id {documents.schema['doc_id'].dataType.simpleString()}"
+    schema = "number int, line long, words int, sketch long, simhash long, doc_id "
+    schema += documents.schema["doc_id"].dataType.simpleString()
     lines = store_table(texts.mapInPandas(describe, schema), "lines")
     first = F.min(F.struct("doc_id", "number")).alias("first")
-    classes = lines.groupBy("line").agg(first, F.first("words").alias("words"), F.count("*").alias("n"))
+    about = [F.first(name).alias(name) for name in ("words", "sketch", "simhash")]
+    classes = lines.groupBy("line").agg(first, F.count("*").alias("n"), *about)
     classes = store_table(classes, "line-classes")
     groups = connected_components(_edited_copies(texts, classes))
     grouped = classes.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn(
@@ -321,12 +363,22 @@ def _gatherings(texts: DataFrame, classes: DataFrame) -> DataFrame:
                 parts = np.split(rows[order], first[1:]) if len(used) else []
                 yield pd.DataFrame({"bin": used, "keyed": [part.tobytes() for part in parts]})
 
-    def gather(dealt: pd.DataFrame) -> pd.DataFrame:
-        left, right = gathered_lines(np.frombuffer(b"".join(dealt["keyed"]), KEYED))
+    def share(dealt: pd.DataFrame) -> pd.DataFrame:
+        rows = shared_keys(np.frombuffer(b"".join(dealt["keyed"]), KEYED))
+        return pd.DataFrame({"key": rows["key"].astype(np.int64) + (int(dealt["bin"].iloc[0]) << 32), "line": rows["line"]})
+
+    def gather(shared: pd.DataFrame) -> pd.DataFrame:
+        rows = np.empty(len(shared), MARKED)
+        for name in MARKED.names:
+            rows[name] = shared[name]
+        left, right = gathered_lines(rows)
         return pd.DataFrame({"left": np.minimum(left, right), "right": np.maximum(left, right)}).drop_duplicates()
 
     dealt = texts.select("text").mapInPandas(deal, "bin long, keyed binary")
-    return connected_components(dealt.groupBy("bin").applyInPandas(gather, "left long, right long"))
+    shared = dealt.groupBy("bin").applyInPandas(share, "key long, line long")
+    marked = shared.join(classes.select("line", "words", "sketch", "simhash"), "line")
+    marked = marked.withColumn("bin", F.pmod("key", F.lit(1 + bins // 8)))
+    return connected_components(marked.groupBy("bin").applyInPandas(gather, "left long, right long"))
 
 
 def _edited_copies(texts: DataFrame, classes: DataFrame) -> DataFrame:
