@@ -38,7 +38,6 @@ WIDE_SKETCH = 64
 LARGEST_DISTANCE = 20  # bits in which SimHashes of near copies differ: 9 on average, with a deviation of 3
 BYTE_ONES = np.uint64(0x0101010101010101)
 KEYED = np.dtype([("key", "<u4"), ("line", "<i8")])
-MARKED = np.dtype([("key", "<i8"), ("line", "<i8"), ("words", "<i4"), ("sketch", "<i8"), ("simhash", "<i8")])
 
 
 def line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,23 +61,33 @@ def line_contents(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return np.add.reduceat(mixed(hashes + order * FACTOR), starts).view(np.int64), words
 
 
-def described_lines(texts: list[str]) -> dict[str, np.ndarray]:
+def described_lines(texts: list[str]) -> dict[str, np.ndarray | list[bytes]]:
     """For every line with words: its text, number, hash of all words in order, number of words and fingerprints."""
     hashes, starts, line = line_words(texts)
     content, words = line_contents(hashes, starts)
     first = np.cumsum([0] + [text.count("\n") + 1 for text in texts])
     text = np.searchsorted(first, line, side="right") - 1
-    marks = (sketches(hashes, starts), simhashes(hashes, starts, words)) if len(starts) else (content, content)
     return {
         "text": text,
         "number": line - first[text],
         "line": content,
         "words": words,
-        "sketch": marks[0].view(np.int64),
-        "simhash": marks[1].view(np.int64),
+        "sketch": wide_sketches(hashes, words),
+        "simhash": simhashes(hashes, starts, words).view(np.int64) if len(starts) else content,
     }
 
 
+def wide_sketches(hashes: np.ndarray, words: np.ndarray) -> list[bytes]:
+    """As :func:`sketches`, but with at least as many bits as the line has words, in cells of 64."""
+    cells = 1 << np.ceil(np.log2(np.maximum(words, 64) / 64)).astype(np.int64)
+    ends = np.cumsum(cells)
+    bits = np.zeros(ends[-1] if len(ends) else 0, np.uint64)
+    cell = (hashes >> np.uint64(40)).astype(np.int64) & np.repeat(cells - 1, words)
+    np.bitwise_xor.at(bits, np.repeat(ends - cells, words) + cell, np.uint64(1) << (hashes >> np.uint64(58)))
+    data = bits.tobytes()
+    return [data[8 * start : 8 * end] for start, end in zip((ends - cells).tolist(), ends.tolist(), strict=True)]
+
+
 def simhashes(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """64 bits a line, each set if it is set in more than half of the hashes of its words.
 
@@ -181,35 +190,57 @@ def few_flips(words: np.ndarray, sketch: np.ndarray, other_words: np.ndarray, ot
     return (flipped <= 2 * edits) & (np.abs(words - other_words) <= edits)
 
 
-def may_be_near(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Whether rows of ``MARKED`` may be near copies by all that they tell."""
-    distance = np.bitwise_count((one["simhash"] ^ two["simhash"]).view(np.uint64))
-    sketches = one["sketch"].view(np.uint64), two["sketch"].view(np.uint64)
-    return (distance <= LARGEST_DISTANCE) & few_flips(one["words"], sketches[0], two["words"], sketches[1])
-
-
-def with_company(rows: np.ndarray) -> np.ndarray:
-    """The places of rows that may be near copies of another row; they come by number of words."""
-    words, kept = rows["words"], []
+class MarkedLines:
+    """Lines with the fingerprints that tell which of them may be near copies."""
+
+    def __init__(self, words: np.ndarray, simhash: np.ndarray, sketch: list[bytes]) -> None:
+        self.words, self.simhash = words, simhash.view(np.uint64)
+        self.cells = np.array([len(own) // 8 for own in sketch], np.int64)
+        self.start = np.cumsum(self.cells) - self.cells
+        self.bits = np.frombuffer(b"".join(sketch), np.uint64)
+
+    def sketches(self, rows: np.ndarray, cells: int) -> np.ndarray:
+        """Sketches with so many cells; those with twice as many are folded."""
+        at = self.start[rows, None] + np.arange(cells)
+        folded = np.minimum(at + cells, len(self.bits) - 1)
+        return self.bits[at] ^ np.where(self.cells[rows, None] > cells, self.bits[folded], np.uint64(0))
+
+    def near(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Whether the lines at these places may be near copies, pair by pair."""
+        edits = np.maximum(self.words[one], self.words[two]) // WORDS_PER_EDIT
+        near = np.abs(self.words[one] - self.words[two]) <= edits
+        near &= np.bitwise_count(self.simhash[one] ^ self.simhash[two]) <= LARGEST_DISTANCE
+        left = np.flatnonzero(near)
+        cells = np.minimum(self.cells[one[left]], self.cells[two[left]])
+        for size in np.unique(cells):
+            pair = left[cells == size]
+            flipped = np.bitwise_count(self.sketches(one[pair], size) ^ self.sketches(two[pair], size))
+            near[pair] = flipped.sum(axis=1, dtype=np.int64) <= 2 * edits[pair]
+        return near
+
+
+def with_company(lines: MarkedLines, rows: np.ndarray) -> np.ndarray:
+    """Those of ``rows`` that may be near copies of another one; they come by number of words."""
+    words, kept = lines.words[rows], []
     for start in range(0, len(rows), COMPARED_ROWS):
         own = rows[start : start + COMPARED_ROWS]
-        low = np.searchsorted(words, own["words"][0] * (WORDS_PER_EDIT - 1) // WORDS_PER_EDIT)
-        high = np.searchsorted(words, own["words"][-1] * WORDS_PER_EDIT // (WORDS_PER_EDIT - 1), "right")
-        near = may_be_near(own[:, None], rows[None, low:high])
-        kept.append(start + np.flatnonzero(np.count_nonzero(near, axis=1) > 1))
+        low = np.searchsorted(words, lines.words[own[0]] * (WORDS_PER_EDIT - 1) // WORDS_PER_EDIT)
+        high = np.searchsorted(words, lines.words[own[-1]] * WORDS_PER_EDIT // (WORDS_PER_EDIT - 1), "right")
+        near = lines.near(np.repeat(own, high - low), np.tile(rows[low:high], len(own)))
+        kept.append(own[np.count_nonzero(near.reshape(len(own), -1), axis=1) > 1])
     return np.concatenate(kept)
 
 
-def gathered_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def gathered_lines(key: np.ndarray, line: np.ndarray, lines: MarkedLines) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of lines that connect all those with a common key that may be near copies.
 
     Few lines with one key are compared pair by pair.  Among many, groups grow line by
     line, which gives one pair a line however many are alike.
     """
-    rows = rows[np.lexsort((rows["line"], rows["words"], rows["key"]))]
-    key, line = rows["key"], rows["line"]
-    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(rows) else np.zeros(0, np.int64)
-    length = np.diff(np.append(starts, len(rows)))
+    order = np.lexsort((line, lines.words, key))
+    key = key[order]
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, np.int64)
+    length = np.diff(np.append(starts, len(key)))
     short = np.flatnonzero(np.repeat(length <= SHORT_RUN, length))
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for step in range(1, SHORT_RUN):
@@ -217,18 +248,18 @@ def gathered_lines(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         together = key[a] == key[b]
         if not together.any():
             break
-        a, b = a[together], b[together]
-        near = may_be_near(rows[a], rows[b])
+        a, b = order[a[together]], order[b[together]]
+        near = lines.near(a, b)
         left.append(line[a[near]])
         right.append(line[b[near]])
     for start, size in zip(starts[length > SHORT_RUN], length[length > SHORT_RUN], strict=True):
-        free = start + with_company(rows[start : start + size])
+        free = with_company(lines, order[start : start + size])
         waiting: list[int] = []
         while len(free):
             if not waiting:
                 waiting, free = [int(free[0])], free[1:]
             row = waiting.pop()
-            near = may_be_near(rows[free], rows[row : row + 1])
+            near = lines.near(free, np.full(len(free), row))
             if near.any():
                 found, free = free[near], free[~near]
                 left.append(np.full(len(found), line[row]))
@@ -325,7 +356,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                 done += len(texts)
 
     texts = documents.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    schema = "number int, line long, words int, sketch long, simhash long, doc_id "
+    schema = "number int, line long, words int, sketch binary, simhash long, doc_id "
     schema += documents.schema["doc_id"].dataType.simpleString()
     lines = store_table(texts.mapInPandas(describe, schema), "lines")
     first = F.min(F.struct("doc_id", "number")).alias("first")
@@ -368,10 +399,9 @@ def _gatherings(texts: DataFrame, classes: DataFrame) -> DataFrame:
         return pd.DataFrame({"key": rows["key"].astype(np.int64) + (int(dealt["bin"].iloc[0]) << 32), "line": rows["line"]})
 
     def gather(shared: pd.DataFrame) -> pd.DataFrame:
-        rows = np.empty(len(shared), MARKED)
-        for name in MARKED.names:
-            rows[name] = shared[name]
-        left, right = gathered_lines(rows)
+        words, simhash = shared["words"].to_numpy(), shared["simhash"].to_numpy()
+        lines = MarkedLines(words, simhash, shared["sketch"].tolist())
+        left, right = gathered_lines(shared["key"].to_numpy(), shared["line"].to_numpy(), lines)
         return pd.DataFrame({"left": np.minimum(left, right), "right": np.maximum(left, right)}).drop_duplicates()
 
     dealt = texts.select("text").mapInPandas(deal, "bin long, keyed binary")
