@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -50,3 +51,38 @@ def test_odd_pages(spark):
     assert [(r["text"], r["n_chars"]) for r in found] == [("", 0), ("", 0), ("a", 1), ("a", 1), ("plain < text", 12)]
     assert main_text("<div>" * 3000 + "deep") == "deep"
     assert with_main_text(pages.limit(0)).isEmpty()
+
+
+def test_pages_with_broken_markup():
+    # Markup that is deliberately wrong; text around it must survive.
+    for markup in ("<![%]>", "<![foo[x]]>", "<![CDATA[x]]>", "<!x>", "<?x>", "</>", "<![ x>"):
+        assert main_text(f"<p>before</p>{markup}<p>after</p>") == "before\n\nafter"
+    for markup in ("<![ x", "<!-- open", "<a href='", "&#99999999999;"):
+        assert main_text(f"<p>before</p>{markup}").startswith("before")
+
+
+def test_article_inside_elements_named_like_menus():
+    text = "<h1>Title</h1><p>One, two, three.</p><p>Four, five, six and seven.</p>"
+    menu = "<div class=menu><a href=/>Home page of this site</a></div><div class=sidebar>Aside</div>"
+    for start, end in (
+        ("<div class='page has-sidebar'>", "</div>"),
+        ("<div class=elementor-widget-container>", "</div>"),
+        ("<form action=/page>", "</form>"),
+        ("<div class='has-menu comments-open'>", "</div>"),
+    ):
+        page = f"<body>{start}{menu}{text}<footer>us</footer>{end}</body>"
+        assert main_text(page) == "Title\n\nOne, two, three.\n\nFour, five, six and seven."
+    long = "<div id=comments><p>" + "I like it, a lot, really. " * 50 + "</p></div><footer>" + "Our terms, all of them. " * 90 + "</footer>"
+    assert main_text(f"<article>{text}</article>{long}") == "Title\n\nOne, two, three.\n\nFour, five, six and seven."
+
+
+def test_lead_beside_a_long_body():
+    body = "".join(f"<p>Paragraph {k}, with some words, and more of them.</p>" for k in range(40))
+    found = main_text(f"<main><article><h1>Title</h1><p>The lead.</p><div>{body}</div></article><p>Next</p></main>")
+    assert found.startswith("Title\n\nThe lead.\n\nParagraph 0,") and found.endswith("Paragraph 39, with some words, and more of them.")
+
+
+def test_very_deep_pages():
+    started = time.monotonic()
+    assert main_text("<div>" * 100_000 + "</span>" * 100_000 + "deep") == "deep"
+    assert time.monotonic() - started < 20
