@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
+import regex
 
 SPACE = 0x20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Bytes below 0x80 that are no letters count as white space.
 FOLDED = bytes(b if b >= 0x80 or chr(b).isalpha() else SPACE for b in range(256))
 
