@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cooccur.llm.components import connected_components
@@ -155,14 +155,15 @@ def similar_documents(documents: DataFrame, similarity: Similarity = Similarity(
         texts.withColumn("about", describe(F.col("text"))).select("doc_id", "about.*"), "shingle-keys"
     )
     filled = described.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    classes = filled.groupBy("n_shingles", "content").agg(
-        F.min("doc_id").alias("first_id"), F.min_by("keys", "doc_id").alias("keys")
-    )
-    keyed = classes.select("first_id", "n_shingles", F.explode("keys").alias("key"))
-    gathered = keyed.groupBy("key").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
-    gathered = gathered.filter("low < high").select("key", "low")
+    # Classes are stored without their keys, so that few documents are looked up by broadcast.
+    classes = filled.groupBy("n_shingles", "content").agg(F.min("doc_id").alias("first_id"))
+    classes = store_table(classes, "shingle-classes")
+    first = classes.withColumnRenamed("first_id", "doc_id")
+    keyed = filled.join(first, ["n_shingles", "content", "doc_id"], "left_semi")
+    keyed = keyed.select(F.col("doc_id").alias("first_id"), F.explode("keys").alias("key"))
+    low = F.min("first_id").over(Window.partitionBy("key"))
     candidates = connected_components(
-        keyed.join(gathered, "key").filter("first_id > low").select("first_id", "low").distinct()
+        keyed.select("first_id", low.alias("low")).filter("first_id > low").distinct()
     )
     links = connected_components(_links(texts, candidates, classes, similarity))
     members = classes.select("n_shingles", "content", "first_id").join(
