@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cooccur.llm.batches import text_runs
+from cooccur.llm.batches import text_runs, with_fields
 
 #: How byte-level tokenizers cut text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -238,6 +238,24 @@ def decoded(token_ids: Column, documents: DataFrame, vocabulary: Vocabulary) ->
     return decode(token_ids)
 
 
+def with_tokenized_text(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``documents`` with ``token_ids`` as :func:`with_token_ids` gives them, and ``text`` as they decode.
+
+    A null text becomes empty.  Both come from one pass, so that each task keeps the
+    vocabulary and its cache once.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("token_ids binary, text string")
+    def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = [ids for run in text_runs(texts) for ids in encode_texts(shared.value, run)]
+            back = [decode_ids(shared.value, own) for own in ids]
+            yield pd.DataFrame({"token_ids": ids, "text": back}, dtype=object)
+
+    return with_fields(documents, tokenize, ["token_ids", "text"])
+
+
 def default_tokenizer_path() -> str:
     """The English byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

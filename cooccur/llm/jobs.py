@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cooccur.llm.bpe import decoded, default_tokenizer_path, load_vocabulary, with_token_ids
+from cooccur.llm.bpe import default_tokenizer_path, load_vocabulary, with_tokenized_text
 from cooccur.llm.divergence import source_divergences
 from cooccur.llm.inner_products import largest_products, scaled_integers
 from cooccur.llm.jaccard import Similarity, similar_documents
@@ -97,13 +97,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document as token ids and decoded again, with digests of both to compare copies by."""
     vocabulary = load_vocabulary(tokenizer or default_tokenizer_path())
-    encoded = with_token_ids(_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
-    text = decoded(F.col("token_ids"), encoded, vocabulary)
-    return encoded.select(
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return with_tokenized_text(documents, vocabulary).select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(text.cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cooccur.llm.batches import with_fields
 from cooccur.llm.folding import LETTER, folded_bytes
 from cooccur.llm.sampling import class_counts, sample_per_class
 
@@ -185,5 +186,4 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             rows = [identify(shared.value, text) for text in texts]
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 
-    found = predict(F.col("text"))
-    return documents.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+    return with_fields(documents, predict, ["lang_pred", "score"])

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cooccur.llm.bpe import decoded, default_tokenizer_path, encode_texts, load_vocabulary, with_token_ids
+from cooccur.llm.bpe import decoded, default_tokenizer_path, encode_texts, load_vocabulary, with_token_ids, with_tokenized_text
 from cooccur.llm.pages import main_text, with_main_text
 
 
@@ -31,6 +31,10 @@ def test_tokens_decode_to_the_text(spark):
     back = encoded.select("text", decoded(F.col("token_ids"), encoded, vocabulary).alias("back")).collect()
     assert [row["back"] for row in back] == [text or "" for _, text, _ in rows]
     assert with_token_ids(documents.limit(0), vocabulary).isEmpty()
+    both = with_tokenized_text(documents.withColumn("about", F.lit("own")), vocabulary)
+    assert both.columns == ["doc_id", "text", "token_ids", "about"]
+    assert both.drop("about").collect() == encoded.withColumn("text", F.coalesce("text", F.lit(""))).collect()
+    assert with_tokenized_text(documents.limit(0), vocabulary).isEmpty()
 
 
 def test_article_without_what_surrounds_it():
