@@ -8,18 +8,22 @@ The ``*_SQL`` constants state the same results in DuckDB SQL over the raw
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cooccur.operators import completion as C
 from cooccur.operators import itemsets as I
 from cooccur.operators import rules as R
 from cooccur.operators import sketches as S
 from cooccur.operators import visitors as V
-from cooccur.session import cut_lineage, fresh_dir
+from cooccur.session import cut_lineage, fresh_dir, store_table
 from cooccur.sources.tables import SESSIONS, read_table
 
+log = logging.getLogger(__name__)
+
 SUPPORT = 100
 TOP_RULES = 15
 TOP_ITEMS = 5
@@ -198,6 +202,27 @@ def itemset_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def session_completion_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten more items for every later session, from a model of the first six weeks.
+
+    The last item of each later session is hidden, to see how often it is suggested.  That
+    share is logged and stored with the model and the suggestions below a fresh folder of
+    the shared checkpoint folder.
+    """
+    run = fresh_dir(spark, "session-completion")
+    raw = _raw(spark, base_dir)
+    is_past = F.coalesce(F.col("started_at") < PAST_ENDS, F.lit(False))
+    past = store_table(I.distinct_basket_items(I.parse_sessions(raw.where(is_past))), "past-sets")
+    later = store_table(C.hide_last_item(I.parse_sessions(raw.where(~is_past))), "later-sets")
+    C.save_completion(C.fit_completion(past), f"{run}/model")
+    C.suggest_items(C.load_completion(spark, f"{run}/model"), later).write.parquet(f"{run}/suggestions")
+    suggestions = spark.read.parquet(f"{run}/suggestions")
+    C.hidden_item_report(suggestions, later).write.parquet(f"{run}/report")
+    report = spark.read.parquet(f"{run}/report").first()
+    log.info("%d of %d hidden items suggested; model and report in %s", report["hits"], report["sessions"], run)
+    return suggestions
+
+
 def _visits(spark: SparkSession, base_dir: str) -> DataFrame:
     """(session_id, visitor_id, started_at, items), one row per session."""
     return _raw(spark, base_dir).dropDuplicates(["session_id"]).select(
