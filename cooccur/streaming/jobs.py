@@ -16,7 +16,7 @@ from cooccur.operators import events as E
 from cooccur.operators import itemsets as I
 from cooccur.operators import text as T
 from cooccur.streaming import core
-from cooccur.streaming.windows import published_records, store_counted_records
+from cooccur.streaming.windows import WindowedTable, all_windows, published_windows, run_windows
 
 SESSION_COLUMNS = ["session_id", "visitor_id", "started_at", "received_at"]
 
@@ -54,8 +54,10 @@ def hourly_item_views(
     """Sessions viewing each item per hour of session start: (window_start, item, sessions).
 
     A session counts when it arrived at most ``lateness_seconds`` after its hour
-    ended, whenever its file is delivered.  Hours that are still open are left out
-    unless the input is ``complete``.
+    ended, whenever its file is delivered.  An hour's rows are published below ``output``
+    as soon as it closes, and corrected if a session turns up later; read them with
+    :func:`cooccur.streaming.windows.published_windows`.  Hours that are still open are
+    left out unless the input is ``complete``.
     """
     stream = core.table_stream(spark, source, max_files_per_trigger).select(
         "session_id",
@@ -63,12 +65,14 @@ def hourly_item_views(
         "received_at",
         F.array_distinct(I.split_items(F.col("items"))).alias("items"),
     )
-    store_counted_records(
-        stream, "started_at", "received_at", output, checkpoint, lateness_seconds=lateness_seconds
-    )
+    table = WindowedTable(output, ["session_id"], _item_sessions)
+    run_windows(stream, "started_at", "received_at", table, checkpoint, lateness_seconds=lateness_seconds)
+    return all_windows(spark, table) if complete else published_windows(spark, output)
+
+
+def _item_sessions(sessions: DataFrame) -> DataFrame:
     return (
-        published_records(spark, output, ["session_id"], complete)
-        .select("window_start", F.explode("items").alias("item"))
+        sessions.select("window_start", F.explode("items").alias("item"))
         .groupBy("window_start", "item")
         .agg(F.count(F.lit(1)).alias("sessions"))
     )
@@ -91,12 +95,14 @@ def hourly_friend_adds(
     counts, so no hour ever holds a set of users.
     """
     stream = core.table_stream(spark, source, max_files_per_trigger).select(*E.EVENT_COLUMNS)
-    store_counted_records(
-        stream, "event_time", "received_at", output, checkpoint, lateness_seconds=lateness_seconds
-    )
+    table = WindowedTable(output, ["event_id"], _adds_and_users)
+    run_windows(stream, "event_time", "received_at", table, checkpoint, lateness_seconds=lateness_seconds)
+    return all_windows(spark, table) if complete else published_windows(spark, output)
+
+
+def _adds_and_users(events: DataFrame) -> DataFrame:
     adds = (
-        published_records(spark, output, ["event_id"], complete)
-        .withColumn("action", E.normalized_action(F.col("action")))
+        events.withColumn("action", E.normalized_action(F.col("action")))
         .withColumn("reason", E.rejection_reason())
         .where(F.col("reason").isNull() & (F.col("action") == E.ADD))
     )
@@ -114,21 +120,20 @@ def streaming_word_count(
     case_sensitive: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Word counts of all lines seen so far, as a complete table after every micro-batch.
+    """Word counts of all lines seen so far; the stored table is complete after every micro-batch.
 
-    The running counts live in the stream's state; each micro-batch writes
-    the whole table as a new version, so readers of :func:`core.read_latest`
-    always see complete counts.  Returns the latest version.
+    The running counts live in the stream's state.  Each micro-batch writes only the
+    words whose counts changed; :func:`core.read_current` gives the whole table.
     """
     lines = core.table_stream(spark, source, max_files_per_trigger).select("line")
     counts = T.word_count(lines, case_sensitive=case_sensitive)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        core.write_version(batch, output, batch_id)
+        core.write_changes(batch, output, batch_id, ["word"])
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     core.run_until_caught_up(writer, checkpoint)
-    return core.read_latest(spark, output)
+    return core.read_current(spark, output, ["word"])
 
 
 def ingest_friend_events(

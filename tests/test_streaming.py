@@ -13,7 +13,7 @@ import pytest
 from cooccur.operators import events as E
 from cooccur.operators import graph
 from cooccur.plans import event_jobs, graph_jobs, stream_jobs, text_jobs
-from cooccur.streaming import jobs
+from cooccur.streaming import core, jobs
 from cooccur.streaming.recommendations import scores_for_users, streaming_recommendations
 from tests.oracle import assert_same, rows
 
@@ -122,6 +122,43 @@ def test_every_hour_is_published_once_it_is_closed(spark, scratch_dir):
     assert jobs.hourly_item_views(spark, *folders, complete=True).count() == 10
 
 
+def test_published_hours_are_corrected_and_reruns_change_nothing(spark, scratch_dir):
+    def deliver(name, rows):
+        made = [(k, pd.Timestamp(f"2026-03-02 {at}"), pd.Timestamp(f"2026-03-02 {came}"), i) for k, at, came, i in rows]
+        frame = pd.DataFrame(made, columns=["session_id", "started_at", "received_at", "items"])
+        os.makedirs(f"{scratch_dir}/in", exist_ok=True)
+        frame.astype({"started_at": "datetime64[us]", "received_at": "datetime64[us]"}).to_parquet(f"{scratch_dir}/in/{name}")
+
+    def run():
+        found = jobs.hourly_item_views(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+        return {(r["window_start"].hour, r["item"]): r["sessions"] for r in found.collect()}
+
+    deliver("a.parquet", [(1, "01:10", "01:20", "a b"), (2, "02:10", "02:20", "a"), (3, "04:10", "04:20", "a")])
+    first = run()
+    assert {item: n for (_, item), n in first.items()} == {"a": 1, "b": 1}
+    # Session 4 arrived in time but is delivered late, session 1 is delivered again, session 5 arrived too late.
+    deliver("b.parquet", [(4, "01:30", "01:40", "a"), (1, "01:10", "01:20", "a b"), (5, "01:50", "04:30", "a")])
+    second = run()
+    assert second == {key: n + (key[1] == "a") for key, n in first.items()}
+    assert run() == second
+    deliver("c.parquet", [(6, "09:10", "09:20", "a")])
+    assert sorted(run().values()) == [1, 1, 1, 2]
+
+
+def test_versions_hold_changes_and_replays_leave_them(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(core, "WHOLE_EVERY", 3)
+    folder, table, sizes = f"{scratch_dir}/table", {}, []
+    for version in range(8):
+        changes = {k: version for k in ([1, 2, 3] if not version else [version % 4])}
+        for attempt in (changes, {9: 9}):  # the second one is a replay, which must change nothing
+            core.write_changes(spark.createDataFrame(list(attempt.items()), "k int, v int"), folder, version, ["k"])
+        table |= changes
+        assert dict(map(tuple, core.read_current(spark, folder, ["k"]).collect())) == table
+        sizes.append(spark.read.parquet(f"{folder}/data/version={version:012d}").count())
+    assert sizes == [3, 1, 1, 3, 1, 1, 4, 1]
+    assert core.read_current(spark, folder, ["k"], 1).count() == 3
+
+
 def test_scores_for_users_match_full_scores(spark, base):
     edges = graph_jobs.friend_edges(spark, base)
     users = edges.select("user_id").distinct().orderBy("user_id").limit(40)
