@@ -1,15 +1,15 @@
 """Approximate nearest neighbours by cosine with a permutation index.
 
-A bounded sample of vectors serves as pivots.  The index keeps for every vector
-the order of its nearest pivots.  Inside a block of the index, each pivot has an
-inverted file of the vectors that list it, with its place in their order.  A query
-walks the files of its own nearest pivots and adds up how far each pivot moved
+A bounded sample of vectors and their opposites serve as pivots: a vector far from
+one of the sample is near its opposite.  The index keeps for every vector the order
+of its nearest pivots.  Inside a block of the index, each pivot has an inverted file
+of the vectors that list it, with its place in their order.  A query walks the files of its own nearest pivots and adds up how far each pivot moved
 between both orders: Spearman's footrule.  The vectors with the smallest sums are
 measured exactly.
 
-With the default settings, a search measures 10% of all vectors.  On random
+With the default settings, a search measures 10% of all vectors exactly.  On random
 vectors of 64 components, where neighbours are barely closer than others, it finds
-98% of the true five nearest.
+about 98% of the true five nearest.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from cooccur.llm.vectors import (
     matrix,
 )
 
-PIVOTS = 192
-LISTED = 128
+PIVOTS = 256
+LISTED = 64
 SAMPLE = 2048
 CLOSE = 0.5
 MEASURED = 0.1
@@ -66,7 +66,7 @@ def permutation_index(vectors: DataFrame, pivots: int = PIVOTS, listed: int = LI
 
     Vectors that are null, empty or zero, or hold a null or non-finite component,
     take no part.  The pivots come from the ``SAMPLE`` rows with the smallest hash
-    of their components.
+    of their components; each of the up to ``pivots`` chosen ones counts with its opposite.
     """
     usable = vectors.select("vec_id", "embedding").filter(
         finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
@@ -75,7 +75,7 @@ def permutation_index(vectors: DataFrame, pivots: int = PIVOTS, listed: int = LI
         usable.select("embedding", F.xxhash64("embedding").alias("h")).distinct().orderBy("h").limit(SAMPLE)
     )
     chosen = spread_pivots(matrix(sample.toPandas()["embedding"]), pivots)
-    shared = vectors.sparkSession.sparkContext.broadcast(chosen)
+    shared = vectors.sparkSession.sparkContext.broadcast(np.concatenate([chosen, -chosen]))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pivot = shared.value
@@ -105,13 +105,14 @@ def footrule(files: list[tuple[np.ndarray, np.ndarray]], nearest: np.ndarray, si
 
     A pivot that only one side lists counts as if it came right after the list of
     the other.  All lists are equally long, so what the files say relative to "not
-    listed" is enough to rank.
+    listed" is enough to rank.  For places a and b in lists of n, that is
+    |a - b| - (n - a) - (n - b), which is twice max(a, b) - n; half of it is added up.
     """
     listed = len(nearest)
     total = np.zeros(size, np.int32)
     for mine, pivot in enumerate(nearest):
         members, theirs = files[pivot]
-        total[members] += np.abs(theirs - mine) - (listed - theirs) - (listed - mine)
+        total[members] += np.maximum(theirs, mine) - listed
     return total
 
 
@@ -139,7 +140,8 @@ def nearest_neighbours(
             pivots, starts = np.unique(orders.ravel()[listing], return_index=True)
             files = [(np.zeros(0, int), np.zeros(0, int))] * (1 + max(pivots.max(), max(map(max, asked["nearest"]))))
             for pivot, part in zip(pivots, np.split(listing, starts[1:]), strict=True):
-                files[pivot] = np.divmod(part, orders.shape[1])
+                members, places = np.divmod(part, orders.shape[1])
+                files[pivot] = members, places.astype(np.int32)
             both = unit_rows(matrix(pd.concat([vectors["embedding"], asked["embedding"]])))
             rows, points = both[: len(ids)], both[len(ids) :]
             keep = min(len(ids), max(LEAST_MEASURED, int(measured * len(ids))))

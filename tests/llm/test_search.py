@@ -50,6 +50,17 @@ def test_nearest_match_brute_force(spark):
         assert mine == ranked((unit @ unit[own]).round(12), own)
 
 
+def test_index_finds_most_neighbours_among_many_vectors(spark):
+    rows = np.random.default_rng(9).normal(size=(10_000, 64))
+    table = spark.createDataFrame([(k, v.tolist(), "") for k, v in enumerate(rows)], SCHEMA)
+    index = permutation_index(table)
+    found = nearest_neighbours(index, index.filter("vec_id % 100 = 0")).collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    true = {(own, near) for own in range(0, 10_000, 100) for near in ranked(unit @ unit[own], own)}
+    assert len(found) == len(true) == 500
+    assert len(true & {(r["query_id"], r["vec_id"]) for r in found}) >= 0.95 * len(true)
+
+
 def test_small_and_empty_tables(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0], ""), (1, [2.0, 1.0], "")], SCHEMA)
     none = few.filter("vec_id > 5")
