@@ -3,9 +3,9 @@
 A bounded sample of vectors and their opposites serve as pivots: a vector far from
 one of the sample is near its opposite.  The index keeps for every vector the order
 of its nearest pivots.  Inside a block of the index, each pivot has an inverted file
-of the vectors that list it, with its place in their order.  A query walks the files of its own nearest pivots and adds up how far each pivot moved
-between both orders: Spearman's footrule.  The vectors with the smallest sums are
-measured exactly.
+of the vectors that list it, with its place in their order.  A query walks the files
+of its own nearest pivots and adds up how far each pivot moved between both orders:
+Spearman's footrule.  The vectors with the smallest sums are measured exactly.
 
 With the default settings, a search measures 10% of all vectors exactly.  On random
 vectors of 64 components, where neighbours are barely closer than others, it finds
