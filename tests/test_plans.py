@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cooccur.operators import graph
+from cooccur.operators import graph, itemsets
 from cooccur.plans import basket_jobs, graph_jobs, text_jobs
+from cooccur.session import cut_lineage
 from cooccur.sources.tables import FRIEND_EVENTS, read_table
 
 
@@ -59,3 +60,18 @@ def test_pair_join_is_sized_by_its_pairs(spark, monkeypatch):
         pairs = graph.co_listed_pairs(edges)
         assert re.findall(r"hashpartitioning\(via.*?, (\d+)\), REPARTITION_BY_NUM", plan(pairs)) == [str(tasks)] * 2
         assert pairs.count() == 14_580
+
+
+def test_item_pairs_are_counted_without_being_shuffled(spark, monkeypatch):
+    # Made-up sessions: 30 with the same 20 items make 5,700 pairs.
+    sets = spark.range(30).selectExpr("id AS session_id", "transform(sequence(10, 29), x -> 'ab' || x) AS items")
+    for per_task, tasks in ((100, 57), (1000, 6)):
+        monkeypatch.setattr(itemsets, "PAIRS_PER_TASK", per_task)
+        pairs = itemsets.frequent_pairs(sets, 30)
+        assert re.findall(r"hashpartitioning\(item_a#\w+, (\d+)\), REPARTITION_BY_NUM", plan(pairs)) == [str(tasks)]
+        assert not re.search(r"hashpartitioning\(item_a#\w+, item_b", plan(pairs))
+        assert pairs.count() == 190
+
+
+def test_cut_lineage_stores_a_compressed_table(spark):
+    assert "FileScan parquet" in plan(cut_lineage(spark.range(5)))
