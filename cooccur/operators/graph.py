@@ -327,28 +327,36 @@ def count_pairs(pairs: DataFrame) -> DataFrame:
 def mutual_friend_counts(edges: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:
     """(user_id, candidate_id, mutual_friends, is_friend) for every pair sharing a friend.
 
-    Listings and two-hop pairs go through one tagged aggregation, so the
-    friend flag costs no join: the pair count and the listing flag are both
-    partial aggregates combined map-side before the single shuffle on the pair.
+    Both orders of a pair share the same friends, so they are counted as one and
+    told apart afterwards.  Listings and two-hop pairs go through one tagged
+    aggregation, so the friend flags cost no join: ``way`` is 0 for a two-hop pair,
+    1 if the smaller id lists the larger one and 2 for the reverse.
     """
-    pairs = co_listed_pairs(edges, cell).select(
-        "user_id", "candidate_id", F.lit(1).alias("hop"), F.lit(0).alias("listed")
+    pairs = co_listed_pairs(edges, cell).where("user_id < candidate_id").select(
+        F.col("user_id").alias("lo"), F.col("candidate_id").alias("hi"), F.lit(0).alias("way")
     )
     listings = edges.select(
-        "user_id",
-        F.col("friend_id").alias("candidate_id"),
-        F.lit(0).alias("hop"),
-        F.lit(1).alias("listed"),
+        F.least("user_id", "friend_id").alias("lo"),
+        F.greatest("user_id", "friend_id").alias("hi"),
+        F.when(F.col("user_id") < F.col("friend_id"), 1).otherwise(2).alias("way"),
     )
-    return (
+    counted = (
         pairs.unionByName(listings)
-        .groupBy("user_id", "candidate_id")
+        .groupBy("lo", "hi")
         .agg(
-            F.sum("hop").cast("bigint").alias("mutual_friends"),
-            (F.max("listed") == 1).alias("is_friend"),
+            F.count_if(F.col("way") == 0).alias("mutual_friends"),
+            F.max(F.col("way") == 1).alias("lo_lists"),
+            F.max(F.col("way") == 2).alias("hi_lists"),
         )
         .where(F.col("mutual_friends") > 0)
     )
+    orders = [
+        F.struct(F.col(user).alias("user_id"), F.col(other).alias("candidate_id"), F.col(lists).alias("is_friend"))
+        for user, other, lists in (("lo", "hi", "lo_lists"), ("hi", "lo", "hi_lists"))
+    ]
+    return counted.select("mutual_friends", F.explode(F.array(*orders)).alias("pair")).select(
+        "pair.user_id", "pair.candidate_id", "mutual_friends", "pair.is_friend"
+    )
 
 
 def stranger_pair_scores(edges: DataFrame, cell: int = DEFAULT_CELL) -> DataFrame:

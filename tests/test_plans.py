@@ -73,5 +73,10 @@ def test_item_pairs_are_counted_without_being_shuffled(spark, monkeypatch):
         assert pairs.count() == 190
 
 
+def test_both_orders_of_a_friend_pair_are_counted_as_one(spark, base):
+    text = plan(graph_jobs.mutual_friend_counts(spark, base))
+    assert re.search(r"\(user_id#\w+ < candidate_id#\w+\)", text)
+
+
 def test_cut_lineage_stores_a_compressed_table(spark):
     assert "FileScan parquet" in plan(cut_lineage(spark.range(5)))
