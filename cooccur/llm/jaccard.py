@@ -159,7 +159,11 @@ def similar_documents(documents: DataFrame, similarity: Similarity = Similarity(
     classes = filled.groupBy("n_shingles", "content").agg(F.min("doc_id").alias("first_id"))
     classes = store_table(classes, "shingle-classes")
     first = classes.withColumnRenamed("first_id", "doc_id")
-    keyed = filled.join(first, ["n_shingles", "content", "doc_id"], "left_semi")
+    # Keys take more room than texts.  There are few copies, so Spark can broadcast them and
+    # leave the keys of the others where they are.
+    row = ["n_shingles", "content", "doc_id"]
+    copies = store_table(filled.select(*row).join(first, row, "left_anti"), "exact-copies")
+    keyed = filled.join(copies, row, "left_anti")
     keyed = keyed.select(F.col("doc_id").alias("first_id"), F.explode("keys").alias("key"))
     low = F.min("first_id").over(Window.partitionBy("key"))
     candidates = connected_components(
@@ -223,6 +227,8 @@ def _links(
         group = ids[linked_rows([shingle_set(t, words) for t in block["text"]], percent)]
         return pd.DataFrame({"doc_id": ids, "linked": group})[ids != group]
 
+    # The ids alone are small enough to broadcast for longer than the blocks.
+    texts = texts.join(sized.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     return (
         texts.join(store_table(blocks, "blocks"), "doc_id")
         .groupBy("block", "row", "column")

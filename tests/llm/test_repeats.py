@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from cooccur.llm import jaccard
 from cooccur.llm.jaccard import Similarity, part_keys, similar_documents
 from cooccur.llm.lines import without_repeated_lines
 
@@ -148,3 +149,20 @@ def test_many_rows_of_one_template(spark):
 def test_short_lines_and_lines_without_spaces(spark):
     lines = ["All rights reserved.", "all  rights reserved.", "all rights", "一行没有空格的文字", "一行没有空格的文字", "}"]
     assert found_lines(spark, lines) == {0, 2, 3, 5}
+
+
+def test_only_exact_copies_are_looked_up_among_the_keys(spark, monkeypatch):
+    # Invented texts: 20 different ones, and three copies of the first.
+    texts = [f"w{k} x{k} y{k} z{k} v{k} u{k}" for k in range(20)]
+    rows = [(k, text) for k, text in enumerate(texts + texts[:1] * 3)]
+    stored = {}
+
+    def store(df, purpose, *key):
+        stored[purpose] = store_table(df, purpose, *key)
+        return stored[purpose]
+
+    store_table = jaccard.store_table
+    monkeypatch.setattr(jaccard, "store_table", store)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("component_id = 0").collect()} == {0, 20, 21, 22}
+    assert {r.doc_id for r in stored["exact-copies"].collect()} == {20, 21, 22}
