@@ -200,16 +200,26 @@ def coded_baskets(sets: DataFrame, codes: DataFrame) -> DataFrame:
 def count_pairs(sets: DataFrame, min_support: int = 1) -> DataFrame:
     """(item_a, item_b, sessions) for every pair occurring in at least ``min_support`` baskets.
 
+    ``sets`` are read twice, so they should be a stored table.
+    """
+    codes = item_codes(sets, min_support)
+    counts = count_coded_pairs(coded_baskets(sets, codes), min_support)
+    for code, name in zip(PAIR, ("rarer", "other"), strict=True):
+        counts = counts.join(codes.select(F.col("code").alias(code), F.col("item").alias(name)), code)
+    return counts.select(
+        F.least("rarer", "other").alias("item_a"), F.greatest("rarer", "other").alias("item_b"), "sessions"
+    )
+
+
+def count_coded_pairs(coded: DataFrame, min_support: int) -> DataFrame:
+    """Like :func:`count_pairs`, for the codes in :func:`coded_baskets`.
+
     Pairs are made after the shuffle, not before: each item of a basket travels once,
     with the more frequent ones beside it, to the task that counts all its pairs.  No
     item is the rarer one of very many pairs, and the number of tasks follows the
     number of pairs, so that a task's counts fit in memory.
-
-    ``sets`` are read twice, so they should be a stored table.
     """
-    codes = item_codes(sets, min_support)
-    coded = coded_baskets(sets, codes)
-    counts = (
+    return (
         basket_partners(coded.select("items"))
         .repartition(pair_tasks(coded), "item_a")
         .select("item_a", F.explode("later").alias("item_b"))
@@ -217,11 +227,6 @@ def count_pairs(sets: DataFrame, min_support: int = 1) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("sessions"))
         .where(F.col("sessions") >= min_support)
     )
-    for code, name in zip(PAIR, ("rarer", "other"), strict=True):
-        counts = counts.join(codes.select(F.col("code").alias(code), F.col("item").alias(name)), code)
-    return counts.select(
-        F.least("rarer", "other").alias("item_a"), F.greatest("rarer", "other").alias("item_b"), "sessions"
-    )
 
 
 def pair_tasks(sets: DataFrame) -> int:
@@ -278,6 +283,21 @@ def itemset_members(itemsets: DataFrame) -> DataFrame:
     return itemsets.select(F.explode("itemset").alias("item")).distinct()
 
 
+def grown_prefixes(rows: DataFrame) -> DataFrame:
+    """``rows`` (prefix, items) with each of the items moved to the prefix, and those after it left in ``items``."""
+    after = F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)
+    return rows.select("prefix", "items", F.posexplode("items").alias("pos", "item")).select(
+        F.concat("prefix", F.array("item")).alias("prefix"), after.alias("items")
+    )
+
+
+def continuations(itemsets: DataFrame) -> DataFrame:
+    """(prefix, next): the last items of the ``itemsets`` that agree in all others."""
+    prefix = F.slice("itemset", 1, F.size("itemset") - 1).alias("prefix")
+    last = itemsets.select(prefix, F.element_at("itemset", -1).alias("item"))
+    return last.groupBy("prefix").agg(F.collect_list("item").alias("next"))
+
+
 def count_itemsets(sets: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Baskets containing each of the candidates, sorted sets of up to ``k`` items; those found nowhere get 0.
 
@@ -329,31 +349,46 @@ def counted_levels(sets: DataFrame, min_support: int, max_size: int | None = Non
     """(itemset, size, support) of each level of the search, from pairs on, until none is frequent.
 
     Pairs are listed if frequent; from triples on, all candidates are, near misses
-    and sets that no basket contains included.  A basket's occurrences of a frequent
-    set are extended only to candidates, and stored once per level in the shared
+    and sets that no basket contains included.
+
+    All sets that differ in their last two items only are counted by one task.  A basket
+    sends it those items as one list, cut down to the ones that are frequent with the
+    rest, and sets are made there.  The lists are stored once per level in the shared
     folder, so plans do not grow with the number of levels.
     """
     s = check_support(min_support)
-    itemset = F.array(*PAIR).alias("itemset")
-    sets = cut_lineage(restrict_baskets(sets, item_session_counts(sets).where(F.col("sessions") >= s)))
-    entries = sets.select("session_id", F.explode("items").alias("item"))
+    codes = item_codes(sets, s)
+    coded = coded_baskets(sets.select("session_id", "items"), codes)
     level = cut_lineage(
-        count_pairs(sets).where(F.col("sessions") >= s).select(itemset, F.lit(2).alias("size"), F.col("sessions").alias("support"))
+        count_coded_pairs(coded, s).select(F.array(*PAIR).alias("itemset"), F.lit(2).alias("size"), F.col("sessions").alias("support"))
     )
-    occurrences = basket_pairs(sets).select("session_id", itemset)
+    lists = coded.select(F.array().cast("array<bigint>").alias("prefix"), "items")
     k = 2
     while not level.isEmpty():
-        yield level
+        yield cut_lineage(named_itemsets(level, codes))
         frequent = level.where(F.col("support") >= s)
         k += 1
         if max_size is not None and k > max_size:
             return
-        candidates = cut_lineage(candidate_itemsets(frequent, k))
-        extended = occurrences.withColumnRenamed("itemset", "prefix").join(candidates, "prefix")
-        occurrences = cut_lineage(
-            extended.join(entries, ["session_id", "item"], "left_semi").select("session_id", "itemset")
+        candidates = cut_lineage(candidate_itemsets(frequent, k).select("itemset"))
+        if candidates.isEmpty():
+            return
+        lists = cut_lineage(
+            grown_prefixes(lists)
+            .where(F.size("items") > 1)
+            .join(continuations(frequent).where(F.size("next") > 1), "prefix")
+            .select("prefix", F.array_intersect("items", "next").alias("items"))
+            .where(F.size("items") > 1)
+        )
+        after = F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)
+        found = (
+            lists.repartition(pair_tasks(lists), "prefix")
+            .select("prefix", "items", F.posexplode("items").alias("pos", "item_a"))
+            .select("prefix", "item_a", F.explode(after).alias("item_b"))
+            .groupBy("prefix", *PAIR)
+            .agg(F.count(F.lit(1)).alias("support"))
+            .select(F.concat("prefix", F.array(*PAIR)).alias("itemset"), "support")
         )
-        found = occurrences.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
         level = cut_lineage(
             candidates.select("itemset", F.lit(k).alias("size"))
             .join(found, "itemset", "left")
@@ -361,6 +396,13 @@ def counted_levels(sets: DataFrame, min_support: int, max_size: int | None = Non
         )
 
 
+def named_itemsets(itemsets: DataFrame, codes: DataFrame) -> DataFrame:
+    """``itemsets`` (itemset, size, support) of codes with the items instead, sorted by code point."""
+    members = itemsets.select("*", F.explode("itemset").alias("code")).join(codes, "code")
+    named = members.groupBy("itemset", "size", "support").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return named.select(F.col("items").alias("itemset"), "size", "support")
+
+
 def frequent_itemsets_all_levels(
     baskets: DataFrame, min_support: int, max_size: int | None = None
 ) -> DataFrame:
@@ -369,6 +411,7 @@ def frequent_itemsets_all_levels(
     Level 1 counts occurrences (repeats included), larger ones count baskets.
     """
     s = check_support(min_support)
+    baskets = cut_lineage(baskets)
     result = item_counts(baskets).select(
         F.array("item").alias("itemset"), F.lit(1).alias("size"), F.col("occurrences").alias("support")
     )

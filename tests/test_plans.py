@@ -80,3 +80,19 @@ def test_both_orders_of_a_friend_pair_are_counted_as_one(spark, base):
 
 def test_cut_lineage_stores_a_compressed_table(spark):
     assert "FileScan parquet" in plan(cut_lineage(spark.range(5)))
+
+
+@pytest.fixture()
+def stored(monkeypatch):
+    """The tables that itemset counts store between their steps, in order."""
+    tables = []
+    monkeypatch.setattr(itemsets, "cut_lineage", lambda df: tables.append(df) or cut_lineage(df))
+    return tables
+
+
+def test_level_search_keeps_lists_of_items_instead_of_sets(spark, stored):
+    # Made-up sessions: 50 with the same 20 items make 57,000 triples.
+    sets = spark.range(50).selectExpr("id AS session_id", "transform(sequence(10, 29), x -> 'ab' || x) AS items")
+    levels = [level.count() for level in itemsets.counted_levels(sets, 50, 3)]
+    assert levels == [190, 1140]
+    assert max(table.count() for table in stored) <= 1140
