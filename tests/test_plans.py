@@ -96,3 +96,10 @@ def test_level_search_keeps_lists_of_items_instead_of_sets(spark, stored):
     levels = [level.count() for level in itemsets.counted_levels(sets, 50, 3)]
     assert levels == [190, 1140]
     assert max(table.count() for table in stored) <= 1140
+
+
+def test_candidates_are_counted_without_making_other_pairs(spark, stored):
+    sets = spark.range(30).selectExpr("id AS session_id", "transform(sequence(10, 29), x -> 'ab' || x) AS items")
+    wanted = spark.createDataFrame([(["ab10", "ab11"],), (["ab28", "ab29"],)], "itemset array<string>")
+    assert {r.support for r in itemsets.count_itemsets(sets, wanted, 2).collect()} == {30}
+    assert not any(re.search(r"Join \[session_id", plan(table)) for table in stored)
