@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cooccur.operators import graph, itemsets
+from cooccur.operators import graph, itemsets, rules
 from cooccur.plans import basket_jobs, graph_jobs, text_jobs
 from cooccur.session import cut_lineage
 from cooccur.sources.tables import FRIEND_EVENTS, read_table
@@ -103,3 +103,12 @@ def test_candidates_are_counted_without_making_other_pairs(spark, stored):
     wanted = spark.createDataFrame([(["ab10", "ab11"],), (["ab28", "ab29"],)], "itemset array<string>")
     assert {r.support for r in itemsets.count_itemsets(sets, wanted, 2).collect()} == {30}
     assert not any(re.search(r"Join \[session_id", plan(table)) for table in stored)
+
+
+def test_visitors_meet_only_the_rules_that_can_rank(spark):
+    # Made-up rules: "a" leads to 50 items, of which the visitor has seen the first two.
+    learnt = spark.range(50).selectExpr("'a' AS antecedent", "'i' || (10 + id) AS consequent", "1 - id / 100 AS confidence")
+    visits = spark.createDataFrame([(1, "a"), (1, "i10"), (1, "i11")], "visitor_id long, item string")
+    found = rules.visitor_recommendations(visits, learnt, 2)
+    assert [(r.item, r.rank) for r in found.orderBy("rank").collect()] == [("i12", 1), ("i13", 2)]
+    assert re.search(r"Join .*place#\w+.* <= \(seen#\w+", plan(found))
