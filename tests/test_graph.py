@@ -83,6 +83,16 @@ def test_grid_split_of_long_lists_changes_nothing(spark, cell):
     )
 
 
+@pytest.mark.parametrize("cell", [2, 2048])
+@pytest.mark.parametrize("per_task", [20, 4_000_000])
+def test_splitting_lists_and_busy_users_changes_no_score(spark, monkeypatch, cell, per_task):
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", per_task)
+    # User 1 is in every list; user 60 has a list of one; some members list each other.
+    edges = edges_of(spark, {u: [1, *range(u + 1, u + 9)] for u in range(2, 30)} | {1: [5, 6], 60: [1]})
+    pairs = graph.exclude_friends(graph.drop_self_pairs(graph.two_hop_pairs(edges)), edges)
+    assert rows(graph.stranger_pair_scores(edges, cell).collect()) == rows(graph.count_pairs(pairs).collect())
+
+
 def test_formulations_agree(spark):
     edges = edges_of(spark, TINY)
     pairs = graph.drop_self_pairs(graph.two_hop_pairs(edges))

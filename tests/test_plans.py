@@ -9,6 +9,7 @@ from cooccur.operators import graph, itemsets, rules
 from cooccur.plans import basket_jobs, graph_jobs, text_jobs
 from cooccur.session import cut_lineage
 from cooccur.sources.tables import FRIEND_EVENTS, read_table
+from cooccur.streaming.recommendations import scores_for_users
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +79,16 @@ def test_both_orders_of_a_friend_pair_are_counted_as_one(spark, base):
     assert re.search(r"\(user_id#\w+ < candidate_id#\w+\)", text)
 
 
+def test_stranger_pairs_are_counted_without_being_shuffled(spark):
+    # Made-up listings: three lists of 40 members.
+    edges = cut_lineage(spark.range(120).selectExpr("id % 3 AS user_id", "10 + id AS friend_id"))
+    users = spark.createDataFrame([(10,), (11,)], "user_id long")
+    for scores in (graph.stranger_pair_scores(edges), scores_for_users(edges, users)):
+        assert not re.search(r"Exchange hashpartitioning\([^)]*candidate", plan(scores))
+    assert graph.stranger_pair_scores(edges).count() == 3 * 40 * 39
+    assert scores_for_users(edges, users).count() == 2 * 39
+
+
 def test_cut_lineage_stores_a_compressed_table(spark):
     assert "FileScan parquet" in plan(cut_lineage(spark.range(5)))
 
