@@ -545,11 +545,8 @@ def adamic_adar_scores(edges: DataFrame, cell: int = DEFAULT_CELL, digits: int =
     decimals so that equal sums added in a different order rank the same.
     Returns (user_id, candidate_id, score).
     """
-    pairs = co_listed_pairs(edges, cell, with_list_size=True)
-    scores = pairs.groupBy("user_id", "candidate_id").agg(
-        F.round(F.sum(1.0 / F.log(F.col("list_size"))), digits).alias("score")
-    )
-    return exclude_friends(scores, edges)
+    sums = stranger_pair_sums(edges, 1.0 / F.log(F.col("list_size")), cell)
+    return sums.select("user_id", "candidate_id", F.round("total", digits).alias("score"))
 
 
 # Lower bounds of the friend-count bands used by :func:`recommendation_coverage`.

@@ -83,7 +83,9 @@ def test_stranger_pairs_are_counted_without_being_shuffled(spark):
     # Made-up listings: three lists of 40 members.
     edges = cut_lineage(spark.range(120).selectExpr("id % 3 AS user_id", "10 + id AS friend_id"))
     users = spark.createDataFrame([(10,), (11,)], "user_id long")
-    for scores in (graph.stranger_pair_scores(edges), scores_for_users(edges, users)):
+    for scores in (
+        graph.stranger_pair_scores(edges), graph.adamic_adar_scores(edges), scores_for_users(edges, users)
+    ):
         assert not re.search(r"Exchange hashpartitioning\([^)]*candidate", plan(scores))
     assert graph.stranger_pair_scores(edges).count() == 3 * 40 * 39
     assert scores_for_users(edges, users).count() == 2 * 39
