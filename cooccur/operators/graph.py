@@ -247,9 +247,16 @@ def co_listed_pairs(
     )
 
 
-def pair_tasks(sizes: DataFrame) -> int:
-    """Tasks for making all pairs of lists with ``list_size`` members, at least one a core."""
-    pairs = sizes.agg(F.sum(F.col("list_size") * (F.col("list_size") - 1))).first()[0] or 0
+def _at_most(count: str, most: int | None) -> Column:
+    return F.col(count) if most is None else F.least(F.col(count), F.lit(most))
+
+
+def pair_tasks(sizes: DataFrame, most: int | None = None) -> int:
+    """Tasks for pairing the ``list_size`` members of lists, at least one a core.
+
+    Each member meets all others, or about ``most`` of them.
+    """
+    pairs = sizes.agg(F.sum(F.col("list_size") * (_at_most("list_size", most) - 1))).first()[0] or 0
     return max(sizes.sparkSession.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
 
 
@@ -363,12 +370,18 @@ def mutual_friend_counts(edges: DataFrame, cell: int = DEFAULT_CELL) -> DataFram
 
 
 def stranger_pair_sums(
-    edges: DataFrame, value: Column, cell: int = DEFAULT_CELL, users: DataFrame | None = None
+    edges: DataFrame,
+    value: Column,
+    cell: int = DEFAULT_CELL,
+    users: DataFrame | None = None,
+    sample: tuple[int, Column] | None = None,
 ) -> DataFrame:
     """(user_id, candidate_id, total): ``value`` summed over the lists that name both, without listings.
 
     ``value`` may use ``list_size``, the length of the shared list.  With ``users``
-    (a ``user_id`` column) only pairs whose first id is one of them are made.
+    (a ``user_id`` column) only pairs whose first id is one of them are made.  A ``sample``
+    names the candidates to take from a list: about how many, and a condition on its owner
+    ``via``, ``friend_id`` and ``list_size``.
 
     Pairs are made by the task that sums them and are never shuffled.  Each task has
     some of the users and gets every list that names one of them once, as an array, and
@@ -381,17 +394,19 @@ def stranger_pair_sums(
     sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("list_size")).select(
         F.col("user_id").alias("via"), "list_size", F.ceil(F.col("list_size") / F.lit(cell)).cast("int").alias("k")
     )
-    tasks = pair_tasks(sizes)
+    most, taken = sample or (None, F.lit(True))
+    tasks = pair_tasks(sizes, most)
     members = edges.withColumnRenamed("user_id", "via").join(sizes, "via")
     slices = members.groupBy("via", F.pmod(F.xxhash64("friend_id"), "k").cast("int").alias("slice")).agg(
-        F.collect_list("friend_id").alias("candidates")
+        F.collect_list("friend_id").alias("friends"),
+        *([F.collect_list(F.when(taken, F.col("friend_id"))).alias("taken")] if sample else []),
     )
 
     named = members.select("via", "list_size", "k", F.col("friend_id").alias("user_id"), F.lit(False).alias("own"))
     readers = named.unionByName(sizes.select("*", F.col("via").alias("user_id"), F.lit(True).alias("own")))
     if users is not None:
         readers = readers.join(users.select("user_id"), "user_id", "left_semi")
-    parts = F.ceil(F.sum("list_size") / F.lit(PAIRS_PER_TASK)).cast("int").alias("parts")
+    parts = F.ceil(F.sum(_at_most("list_size", most)) / F.lit(PAIRS_PER_TASK)).cast("int").alias("parts")
     # Few users are this busy, so the stored table is broadcast instead of shuffling all readers.
     busy = store_table(named.groupBy("user_id").agg(parts).where(F.col("parts") > 1), "busy-users")
     readers = (
@@ -403,10 +418,11 @@ def stranger_pair_sums(
         .agg(F.collect_list("user_id").alias("users"))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
     )
-    in_part = F.filter("candidates", lambda c: F.pmod(F.xxhash64(c), F.col("parts")) == F.col("part"))
+    candidates = F.when(F.col("own"), F.col("friends")).otherwise(F.col("taken")) if sample else F.col("friends")
+    in_part = F.filter(candidates, lambda c: F.pmod(F.xxhash64(c), F.col("parts")) == F.col("part"))
     keys = ["via", "slice"]
     sent = readers.repartition(tasks, *keys).join(slices.repartition(tasks, *keys), keys).select(
-        "task", "list_size", "own", "users", F.when(F.col("parts") == 1, F.col("candidates")).otherwise(in_part).alias("candidates")
+        "task", "list_size", "own", "users", F.when(F.col("parts") == 1, candidates).otherwise(in_part).alias("candidates")
     )
     return (
         sent.repartitionById(tasks, "task")
@@ -512,22 +528,13 @@ def sampled_pair_scores(edges: DataFrame, full_list: int = DEFAULT_FULL_LIST, se
     yields about d * full_list pairs instead of d^2.  Returns (user_id,
     candidate_id, score) with ``score`` a double.
     """
-    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("list_size"))
-    members = edges.join(sizes, "user_id").select(
-        F.col("user_id").alias("via"), F.col("friend_id").alias("member"), "list_size"
-    )
     q = F.least(F.lit(1.0), F.lit(float(full_list)) / F.col("list_size"))
     buckets = 1 << 30
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("via"), F.col("member")), F.lit(buckets)) / F.lit(
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("via"), F.col("friend_id")), F.lit(buckets)) / F.lit(
         float(buckets)
     )
-    candidates = members.where(draw < q).select(
-        "via", F.col("member").alias("candidate_id"), (1.0 / q).alias("weight")
-    )
-    users = members.select("via", F.col("member").alias("user_id"))
-    pairs = users.join(candidates, "via").where(F.col("user_id") != F.col("candidate_id"))
-    scores = pairs.groupBy("user_id", "candidate_id").agg(F.sum("weight").alias("score"))
-    return exclude_friends(scores, edges)
+    sums = stranger_pair_sums(edges, 1.0 / q, sample=(full_list, draw < q))
+    return sums.withColumnRenamed("total", "score")
 
 
 def recommend_by_score(scores: DataFrame, n: int = 10) -> DataFrame:

@@ -84,7 +84,10 @@ def test_stranger_pairs_are_counted_without_being_shuffled(spark):
     edges = cut_lineage(spark.range(120).selectExpr("id % 3 AS user_id", "10 + id AS friend_id"))
     users = spark.createDataFrame([(10,), (11,)], "user_id long")
     for scores in (
-        graph.stranger_pair_scores(edges), graph.adamic_adar_scores(edges), scores_for_users(edges, users)
+        graph.stranger_pair_scores(edges),
+        graph.adamic_adar_scores(edges),
+        graph.sampled_pair_scores(edges, 20),
+        scores_for_users(edges, users),
     ):
         assert not re.search(r"Exchange hashpartitioning\([^)]*candidate", plan(scores))
     assert graph.stranger_pair_scores(edges).count() == 3 * 40 * 39
