@@ -7,16 +7,28 @@ list of a session about which little is known.
 
 The model is two tables: ``links`` (item, suggested, confidence, share) and
 ``popular`` (item, share).
+
+A session has hundreds of candidates, of which it keeps a few.  So candidates are never
+shuffled: sessions are dealt over tasks, and each task gets the links as well.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cooccur.operators import itemsets as I
 from cooccur.operators.rules import both_ways
+from cooccur.session import store_table
+
+SESSIONS_PER_TASK = 500_000  # that get their suggestions together, on average
+LINKS_PER_TASK = 8_000_000  # that sessions meet at once, on average
+CANDIDATES_AT_ONCE = 2_000_000  # that a task scores in one step
 
 
 def fit_completion(
@@ -80,39 +92,93 @@ def suggest_items(model: tuple[DataFrame, DataFrame], sets: DataFrame, n: int =
     item.  A session gets fewer only if the model knows fewer items that it has not viewed.
     """
     links, popular = model
-    shown = sets.select("session_id", F.explode("items").alias("item"))
-    linked = shown.join(links, "item").select("session_id", F.col("suggested").alias("item"), "confidence", "share")
-    # Of the items without a link, only the n most popular that a session has not viewed can
-    # be among its best.  They lie in the first n + k places if it viewed k of those before.
-    widest = sets.agg(F.max(F.size("items"))).first()[0] or 0
-    order = [F.desc("share"), F.asc("item")]
-    top = popular.orderBy(*order).limit(n + widest)
-    top = top.withColumn("place", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
-    viewed = shown.join(top, "item").groupBy("session_id").agg(F.collect_list("place").alias("viewed"))
-    places = F.coalesce("viewed", F.array().cast("array<int>"))
-    unseen = F.slice(F.array_except(F.sequence(F.lit(1), F.size(places) + n), places), 1, n)
-    filled = (
-        sets.select("session_id")
-        .join(viewed, "session_id", "left")
-        .select("session_id", F.explode(unseen).alias("place"))
-        .join(top, "place")
-        .select("session_id", "item", F.lit(0.0).alias("confidence"), "share")
+    # Codes follow the order of the items, so that ties go to the smaller code.
+    codes = store_table(popular.orderBy("item").select("*", F.monotonically_increasing_id().alias("code")), "suggestion-codes")
+    parts = max(sets.sparkSession.sparkContext.defaultParallelism, -(-sets.count() // SESSIONS_PER_TASK))
+    blocks = max(1, -(-links.count() // LINKS_PER_TASK))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    shown = sets.select("session_id", F.explode_outer("items").alias("item")).join(codes, "item", "left")
+    part = F.pmod(F.xxhash64("session_id"), F.lit(parts)).cast("int").alias("part")
+    shown = shown.select("session_id", F.coalesce("code", F.lit(-1)).alias("code"), part, every(blocks).alias("block"))
+
+    linked = links.join(codes.select("item", "code"), "item").groupBy("suggested").agg(
+        F.collect_list(F.struct("code", "confidence")).alias("links")
     )
-    scored = (
-        linked.unionByName(filled)
-        .groupBy("session_id", "item")
-        # Sums of doubles depend on their order, so the last digits are cut off before ranking.
-        .agg(F.round(F.sum("confidence") + F.max("share"), 12).alias("score"))
-        .join(shown, ["session_id", "item"], "left_anti")
+    block = F.pmod(F.xxhash64("code"), F.lit(blocks)).cast("int").alias("block")
+    suggested = codes.join(linked.withColumnRenamed("suggested", "item"), "item", "left").select(
+        "code", "share", F.col("links.code").alias("given"), F.col("links.confidence").alias("confidence"), block, every(parts).alias("part")
     )
-    best = Window.partitionBy("session_id").orderBy(F.desc("score"), F.asc("item"))
+
+    def best_of_block(shown: pd.DataFrame, suggested: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame(columns=["session_id", "code", "score"]), *best_candidates(shown, suggested, n)]
+        return pd.concat(found[1:] or found)
+
+    found = shown.groupBy("part", "block").cogroup(suggested.groupBy("part", "block"))
+    scored = found.applyInPandas(best_of_block, "session_id long, code long, score double")
+    best = Window.partitionBy("session_id").orderBy(F.desc("score"), F.asc("code"))
     return (
         scored.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= n)
+        .join(codes, "code")
         .select("session_id", "item", "rank")
     )
 
 
+def best_candidates(shown: pd.DataFrame, suggested: pd.DataFrame, n: int) -> Iterator[pd.DataFrame]:
+    """(session_id, code, score) of the ``n`` best of the ``suggested`` items for each session in ``shown``.
+
+    ``shown`` is (session_id, code), with code -1 for unknown items.  ``suggested`` is (code,
+    share, given, confidence): the last two list the items that an item is linked from.
+    """
+    if shown.empty or suggested.empty:
+        return
+    suggested = suggested.sort_values("code")
+    codes, share = suggested["code"].to_numpy(), suggested["share"].to_numpy()
+    is_linked = suggested["given"].notna().to_numpy()
+    lists = suggested[is_linked]
+    given = np.concatenate([np.empty(0, "int64"), *lists["given"]])
+    confidence = np.concatenate([np.empty(0), *lists["confidence"]])
+    target = np.repeat(np.flatnonzero(is_linked), lists["given"].str.len().to_numpy("int64"))
+    order = np.argsort(given, kind="stable")
+    given, confidence, target = given[order], confidence[order], target[order]
+    popular = np.lexsort((codes, -share))
+
+    shown = shown.sort_values("session_id")
+    sessions, first, viewed = np.unique(shown["session_id"].to_numpy(), return_index=True, return_counts=True)
+    items = shown["code"].to_numpy()
+    start = np.searchsorted(given, items)
+    links = np.searchsorted(given, items, "right") - start
+    # Of the items without a link, only the n most popular that a session has not viewed can
+    # be among its best.  They lie in the first n + k places if it viewed k items.
+    filled = np.minimum(n + viewed, len(codes))
+    step = (np.cumsum(np.add.reduceat(links, first) + filled) - 1) // CANDIDATES_AT_ONCE
+    for low, high in zip(*(np.searchsorted(step, np.unique(step), side) for side in ("left", "right")), strict=True):
+        rows = slice(first[low], first[high - 1] + viewed[high - 1])
+        session = np.repeat(np.arange(high - low), viewed[low:high])
+        at = ranges(start[rows], links[rows])
+        places = ranges(np.zeros(high - low, "int64"), filled[low:high])
+        key = np.concatenate([np.repeat(session, links[rows]), np.repeat(np.arange(high - low), filled[low:high])]) * len(codes)
+        key += np.concatenate([target[at], popular[places]])
+        key, entry = np.unique(key, return_inverse=True)
+        score = np.bincount(entry[: len(at)], confidence[at], len(key)) + share[key % len(codes)]
+        own = np.minimum(np.searchsorted(codes, items[rows]), len(codes) - 1)
+        is_new = ~np.isin(key, (session * len(codes) + own)[codes[own] == items[rows]])
+        # Sums of doubles depend on their order, so the last digits are cut off before ranking.
+        key, score = key[is_new], np.round(score[is_new], 12)
+        order = np.lexsort((key, -score, key // len(codes)))
+        session = key[order] // len(codes)
+        best = order[np.arange(len(order)) - np.searchsorted(session, session) < n]
+        yield pd.DataFrame(
+            {"session_id": sessions[low + key[best] // len(codes)], "code": codes[key[best] % len(codes)], "score": score[best]}
+        )
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``start`` on, ``size`` of them, one range after the other."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 def hidden_item_report(suggestions: DataFrame, hidden: DataFrame) -> DataFrame:
     """One row (sessions, hits, hit_share): how often the ``hidden`` item was suggested."""
     found = suggestions.select("session_id", F.col("item").alias("hidden"), F.lit(1).alias("hit"))

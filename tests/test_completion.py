@@ -1,9 +1,11 @@
 """Suggestions for sessions against a plain computation, and against simpler lists on the given sessions."""
 
 import random
+import re
 from collections import Counter
 from itertools import permutations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,36 @@ def test_suggestions_match_plain_computation(spark, n):
     assert lists == expected_suggestions(past, shown, n)
 
 
+def test_candidates_of_a_session_are_not_shuffled(spark, monkeypatch):
+    # Made-up sessions: 40 with the same 30 items, so that every item leads to 29 others.
+    items = [f"i{k}" for k in range(10, 40)]
+    model = completion.fit_completion(spark.createDataFrame([(k, items) for k in range(40)], SETS))
+    shown = spark.createDataFrame([(k, items[k : k + 2]) for k in range(20)], SETS)
+    whole = completion.suggest_items(model, shown, 5)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(session_id#\w+, (item|suggested|code)", plan)
+    monkeypatch.setattr(completion, "SESSIONS_PER_TASK", 3)
+    monkeypatch.setattr(completion, "LINKS_PER_TASK", 200)
+    split = completion.suggest_items(model, shown, 5)
+    assert sorted(whole.collect()) == sorted(split.collect())
+    assert whole.count() == 20 * 5
+
+
+def test_candidates_scored_in_steps_are_the_same(monkeypatch):
+    chance = random.Random(1)
+    # Made-up links between 12 items; the last session has viewed only an unknown one.
+    suggested = pd.DataFrame(
+        [(k, 1 / (2 + k), *zip(*((i, chance.random()) for i in range(12) if i != k and i % 3))) for k in range(11)] + [(11, 0.01, None, None)],
+        columns=["code", "share", "given", "confidence"],
+    )
+    shown = pd.DataFrame([(s, c) for s in range(9) for c in chance.sample(range(12), 3)] + [(9, -1)], columns=["session_id", "code"])
+    whole = pd.concat(completion.best_candidates(shown, suggested, 4), ignore_index=True)
+    monkeypatch.setattr(completion, "CANDIDATES_AT_ONCE", 20)
+    steps = list(completion.best_candidates(shown, suggested, 4))
+    assert len(steps) > 3 and len(whole) == 10 * 4
+    pd.testing.assert_frame_equal(pd.concat(steps, ignore_index=True), whole)
+
+
 def test_last_item_is_hidden_with_its_copies(spark):
     baskets = spark.createDataFrame([(1, ["a", "b", "a", "c", "a"]), (2, ["a", "a"]), (3, [])], SETS)
     assert [tuple(r) for r in completion.hide_last_item(baskets).collect()] == [(1, ["b", "c"], "a")]
