@@ -478,7 +478,7 @@ def approx_frequent_pairs(
 # Day-by-day pair counts
 
 DAY = "day"
-DAY_FILES = 16  # tasks, and files, that a day's counts are spread over at most
+DAY_FILES = 16  # tasks, and files, that a day's counts are spread over at most, unless it has very many pairs
 
 
 def session_days(sessions: DataFrame) -> DataFrame:
@@ -496,6 +496,25 @@ def finished_days(spark, store: str) -> list:
     return sorted(row[0] for row in marks.select(DAY).distinct().collect())
 
 
+def day_pair_counts(sets: DataFrame) -> DataFrame:
+    """(day, item_a, item_b, sessions) for every pair in the stored ``sets`` (day, items).
+
+    Lists of items are shuffled instead of pairs, to the tasks that also write the counts.
+    """
+    tasks = pair_tasks(sets)
+    days = max(1, sets.select(DAY).distinct().count())
+    file = F.pmod(F.xxhash64("item_a"), F.lit(max(DAY_FILES, -(-2 * tasks // days)))).alias("file")
+    return (
+        basket_partners(sets)
+        .select("*", file)
+        .repartition(tasks, DAY, "file")
+        .select(DAY, "file", "item_a", F.explode("later").alias("item_b"))
+        .groupBy(DAY, "file", *PAIR)
+        .agg(F.count(F.lit(1)).alias("sessions"))
+        .drop("file")
+    )
+
+
 def fold_day_pair_counts(sessions: DataFrame, store: str, days: list | None = None) -> None:
     """Count the pairs of the given days' sessions and store them, replacing those days.
 
@@ -522,13 +541,12 @@ def fold_day_pair_counts(sessions: DataFrame, store: str, days: list | None = No
         .dropDuplicates(["session_id", DAY])
         .where(F.size("items") > 1)
     )
-    sets = distinct_basket_items(baskets)
-    counts = basket_pairs(sets.select(DAY, "items")).groupBy(DAY, *PAIR).agg(F.count(F.lit(1)).alias("sessions"))
+    sets = store_table(distinct_basket_items(baskets).select(DAY, "items"), "daily-sets")
+    counts = day_pair_counts(sets)
     none = F.lit(None).cast("string")
     marks = finished.select(DAY, none.alias("item_a"), none.alias("item_b"), F.lit(0).cast("long").alias("sessions"))
     (
-        counts.unionByName(marks)
-        .repartition(DAY, F.pmod(F.xxhash64("item_a"), F.lit(DAY_FILES)))
+        counts.unionByName(marks.coalesce(1))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY)

@@ -74,6 +74,14 @@ def test_item_pairs_are_counted_without_being_shuffled(spark, monkeypatch):
         assert pairs.count() == 190
 
 
+def test_daily_pair_counts_are_not_shuffled(spark):
+    # Made-up sessions: 30 with the same 20 items on each of two days.
+    sets = spark.range(60).selectExpr("date_add(DATE'2026-03-02', int(id % 2)) AS day", "transform(sequence(10, 29), x -> 'ab' || x) AS items")
+    counts = itemsets.day_pair_counts(sets)
+    assert not re.search(r"hashpartitioning\([^)]*item_", plan(counts))
+    assert [(r.sessions, r["count"]) for r in counts.groupBy("day", "sessions").count().collect()] == [(30, 190)] * 2
+
+
 def test_both_orders_of_a_friend_pair_are_counted_as_one(spark, base):
     text = plan(graph_jobs.mutual_friend_counts(spark, base))
     assert re.search(r"\(user_id#\w+ < candidate_id#\w+\)", text)
